@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from depthbook.functions.prefix import positions, running_count
 from depthbook.functions.scalars import bucket_start, is_zero_qty, sort_price, BASE_INTERVAL_MS
 from depthbook.operators.parse import depth_fields
+from depthbook.session import materialize
 
 BLOCK_CONF = "depthbook.replay.blockSamples"
 DEFAULT_BLOCK_SAMPLES = 256
@@ -97,13 +98,20 @@ def archive_status(fields: DataFrame, headers: DataFrame, files: DataFrame | Non
 class Replay:
     """Derived tables of one replay over archive lines (and optionally the listing)."""
 
-    def __init__(self, lines: DataFrame, files: DataFrame | None = None):
-        self.fields = depth_fields(lines)
-        self.headers = message_headers(self.fields)
-        self.status = archive_status(self.fields, self.headers, files)
+    def __init__(self, lines: DataFrame, files: DataFrame | None = None, staged: bool = True):
+        """Parse once; with ``staged`` the parsed lines, message headers and archive
+        status are written below the checkpoint folder and read back, so every later
+        step reuses them instead of re-parsing and re-sequencing the archives."""
+        self.staged = staged
+        self.fields = self._stage(depth_fields(lines), "parsed-lines")
+        self.headers = self._stage(message_headers(self.fields), "message-headers")
+        self.status = self._stage(archive_status(self.fields, self.headers, files), "archive-status")
         ok = self.status.where(F.col("status") == "ok").select("file_id")
         self.ok_headers = (self.headers.where(F.col("epoch") >= 1).join(ok, "file_id", "left_semi"))
 
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.staged else df
+
     def level_updates(self) -> DataFrame:
         """One row per level entry of every applied message of the ok archives."""
         msgs = applicable(self.fields).select("file_id", "line_no", "b", "a")
@@ -166,7 +174,8 @@ class Replay:
                      ["file_id", "line_no"], "left")
                .withColumn("is_sample", F.coalesce("is_sample", F.lit(False))))
         hdr = running_count(hdr, ["file_id"], "line_no", F.col("is_sample"), "cum")
-        hdr = hdr.withColumn("si", F.col("cum") - F.col("is_sample").cast("bigint"))
+        hdr = self._stage(hdr.withColumn("si", F.col("cum") - F.col("is_sample").cast("bigint")),
+                          "sample-index")
         totals = hdr.groupBy("file_id").agg(F.max("cum").alias("n_samples"))
         snaps = hdr.where("is_snapshot").select("file_id", "epoch", "si")
         ends = (snaps.select("file_id", "epoch")

@@ -70,3 +70,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage at a point several later steps reuse, so the work before it
+    runs once, survives the loss of executors, and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

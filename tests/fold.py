@@ -113,3 +113,43 @@ def sample(rows, interval_ms):
         if bucket not in best or k > best[bucket][0]:
             best[bucket] = (k, r)
     return {b: r for b, (k, r) in best.items()}
+
+
+def sequence_events(events):
+    """Sequential feed sequencing of one (connection, symbol) stream.
+
+    events: list of dicts in arrival order with keys recv_seq, is_snapshot, snap_id,
+    first_id, final_id, prev_final_id. Returns {recv_seq: (epoch, outcome)} for diffs.
+    """
+    out = {}
+    epoch, snap, gate_open, last_final, broken = 0, None, False, None, False
+    for ev in events:
+        if ev["is_snapshot"]:
+            epoch += 1
+            snap, gate_open, last_final, broken = ev["snap_id"], False, None, False
+            continue
+        if epoch == 0:
+            out[ev["recv_seq"]] = (0, "no_snapshot")
+            continue
+        ids = (ev["first_id"], ev["final_id"], ev["prev_final_id"])
+        if snap is None or any(x is None for x in ids) or ev["final_id"] <= snap:
+            out[ev["recv_seq"]] = (epoch, "stale")
+            continue
+        if broken:
+            out[ev["recv_seq"]] = (epoch, "after_gap")
+            continue
+        if not gate_open:
+            if ev["first_id"] <= snap <= ev["final_id"]:
+                gate_open = True
+                last_final = ev["final_id"]
+                out[ev["recv_seq"]] = (epoch, "accepted")
+            else:
+                out[ev["recv_seq"]] = (epoch, "gate")
+            continue
+        if ev["prev_final_id"] != last_final:
+            broken = True
+            out[ev["recv_seq"]] = (epoch, "gap")
+            continue
+        last_final = ev["final_id"]
+        out[ev["recv_seq"]] = (epoch, "accepted")
+    return out
