@@ -125,25 +125,14 @@ class Replay:
         hdr = self.ok_headers.select("file_id", "line_no", "epoch")
         return ups.join(hdr, ["file_id", "line_no"], "inner")
 
-    def spans(self, with_sample_index: DataFrame | None = None) -> DataFrame:
-        """Level spans: every update with the next update of its key and its insertion point.
-
-        With ``with_sample_index`` (file_id, line_no, si), spans also carry ``si``.
-        """
-        ups = self.level_updates()
-        if with_sample_index is not None:
-            ups = ups.join(with_sample_index, ["file_id", "line_no"], "inner")
+    def spans(self) -> DataFrame:
+        """Level spans: every update with the next update of its key and its insertion point."""
         w = Window.partitionBy("file_id", "epoch", "side", "price").orderBy("line_no", "ord")
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        live = ~is_zero_qty("qty")
-        ups = ups.withColumn("live", live)
-        prev_live = F.lag("live").over(w)
-        birth = F.col("live") & F.coalesce(~prev_live, F.lit(True))
-        cols = [F.lead("line_no").over(w).alias("next_line"),
-                F.max(F.when(birth, F.struct("line_no", "ord"))).over(upto).alias("born")]
-        if with_sample_index is not None:
-            cols.append(F.lead("si").over(w).alias("next_si"))
-        return ups.select("*", *cols)
+        ups = self.level_updates().withColumn("live", ~is_zero_qty("qty"))
+        birth = F.col("live") & F.coalesce(~F.lag("live").over(w), F.lit(True))
+        return ups.select("*", F.lead("line_no").over(w).alias("next_line"),
+                          F.max(F.when(birth, F.struct("line_no", "ord"))).over(upto).alias("born"))
 
     def snapshot_lines(self) -> DataFrame:
         """(file_id, epoch, next_snapshot_line): the line that ends each epoch, NULL for the last."""
@@ -161,57 +150,74 @@ class Replay:
         return sp.select("file_id", "side", "price", "qty", F.col("line_no").alias("from_line"),
                          F.coalesce("next_line", "next_snapshot_line").alias("to_line"), "epoch")
 
-    def books_at(self, samples: DataFrame, depth: int) -> DataFrame:
-        """Top-``depth`` book after each sample message.
+    def books_at(self, samples: DataFrame, depth: int | None = None) -> DataFrame:
+        """Top-N book after each sample message.
 
-        ``samples``: (file_id, line_no) of applied messages of ok archives. Returns
-        (file_id, line_no, bids, asks) with one row per sample; empty sides are
-        empty arrays.
+        ``samples``: (file_id, line_no) of applied messages of ok archives, optionally
+        with ``variant`` (several independent sample sets over the same archives, e.g.
+        different intervals) and ``depth`` per variant. Returns (variant, file_id,
+        line_no, bids, asks), one row per sample; empty sides are empty arrays.
         """
         bsz = block_samples(samples)
+        if "variant" not in samples.columns:
+            samples = samples.withColumn("variant", F.lit(0))
+        if "depth" not in samples.columns:
+            samples = samples.withColumn("depth", F.lit(int(depth if depth is not None else 10)))
+        keys = ["variant", "file_id"]
+        books_of = samples.select(*keys, "depth").distinct()
         hdr = (self.ok_headers.select("file_id", "line_no", "epoch", "is_snapshot")
-               .join(samples.select("file_id", "line_no", F.lit(True).alias("is_sample")),
-                     ["file_id", "line_no"], "left")
+               .join(books_of, "file_id")
+               .join(samples.select(*keys, "line_no", F.lit(True).alias("is_sample")),
+                     [*keys, "line_no"], "left")
                .withColumn("is_sample", F.coalesce("is_sample", F.lit(False))))
-        hdr = running_count(hdr, ["file_id"], "line_no", F.col("is_sample"), "cum")
+        hdr = running_count(hdr, keys, "line_no", F.col("is_sample"), "cum")
         hdr = self._stage(hdr.withColumn("si", F.col("cum") - F.col("is_sample").cast("bigint")),
                           "sample-index")
-        totals = hdr.groupBy("file_id").agg(F.max("cum").alias("n_samples"))
-        snaps = hdr.where("is_snapshot").select("file_id", "epoch", "si")
-        ends = (snaps.select("file_id", "epoch")
-                .join(snaps.select("file_id", (F.col("epoch") - 1).alias("epoch"),
-                                   F.col("si").alias("next_epoch_si")), ["file_id", "epoch"], "left")
-                .join(totals, "file_id")
-                .select("file_id", "epoch", F.coalesce("next_epoch_si", "n_samples").alias("epoch_end")))
-        sp = self.spans(hdr.select("file_id", "line_no", "si"))
-        sp = (sp.where("live").join(ends, ["file_id", "epoch"])
+        totals = hdr.groupBy(*keys).agg(F.max("cum").alias("n_samples"))
+        snaps = hdr.where("is_snapshot").select(*keys, "epoch", "si")
+        ends = (snaps.select(*keys, "epoch")
+                .join(snaps.select(*keys, (F.col("epoch") - 1).alias("epoch"),
+                                   F.col("si").alias("next_epoch_si")), [*keys, "epoch"], "left")
+                .join(totals, keys)
+                .select(*keys, "epoch", F.coalesce("next_epoch_si", "n_samples").alias("epoch_end")))
+        ups = self.level_updates().join(hdr.select(*keys, "line_no", "si", "depth"),
+                                        ["file_id", "line_no"])
+        w = Window.partitionBy(*keys, "epoch", "side", "price").orderBy("line_no", "ord")
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ups = ups.withColumn("live", ~is_zero_qty("qty"))
+        birth = F.col("live") & F.coalesce(~F.lag("live").over(w), F.lit(True))
+        sp = ups.select("*", F.lead("si").over(w).alias("next_si"),
+                        F.max(F.when(birth, F.struct("line_no", "ord"))).over(upto).alias("born"))
+        sp = (sp.where("live").join(ends, [*keys, "epoch"])
               .withColumn("hi", F.coalesce("next_si", "epoch_end"))
               .where(F.col("hi") > F.col("si"))
-              .select("file_id", "side", "price", "qty", "born", F.col("si").alias("lo"), "hi"))
+              .select(*keys, "depth", "side", "price", "qty", "born", F.col("si").alias("lo"), "hi"))
         blocks = sp.withColumn("blk", F.explode(F.sequence(
             F.floor(F.col("lo") / bsz), F.floor((F.col("hi") - 1) / bsz))))
         key = F.when(F.col("side") == "bid", -sort_price("price")).otherwise(sort_price("price"))
-        expanded = (blocks.repartition("file_id", "blk")
+        expanded = (blocks.repartition(*keys, "blk")
                     .withColumn("si", F.explode(F.sequence(
                         F.greatest("lo", F.col("blk") * bsz),
                         F.least("hi", (F.col("blk") + 1) * bsz) - 1)))
                     .withColumn("k", key))
-        rank_w = Window.partitionBy("file_id", "blk", "si", "side").orderBy("k", "born")
-        top = (expanded.withColumn("rk", F.row_number().over(rank_w))
-               .where(F.col("rk") <= F.lit(int(depth))))
+        rank_w = Window.partitionBy(*keys, "blk", "si", "side").orderBy("k", "born")
+        top = expanded.withColumn("rk", F.row_number().over(rank_w))
+        if depth is not None:
+            top = top.where(F.col("rk") <= F.lit(int(depth)))
+        top = top.where(F.col("rk") <= F.col("depth"))
 
         def side_list(name: str):
             picked = F.collect_list(F.when(F.col("side") == name, F.struct("rk", "price", "qty")))
             return F.transform(F.array_sort(picked),
                                lambda x: F.struct(x["price"].alias("price"), x["qty"].alias("qty")))
 
-        books = top.groupBy("file_id", "blk", "si").agg(side_list("bid").alias("bids"),
-                                                        side_list("ask").alias("asks"))
+        books = top.groupBy(*keys, "blk", "si").agg(side_list("bid").alias("bids"),
+                                                   side_list("ask").alias("asks"))
         empty = F.array().cast(BOOK_SIDE)
-        pts = (hdr.where("is_sample").select("file_id", "line_no", "si")
+        pts = (hdr.where("is_sample").select(*keys, "line_no", "si")
                .withColumn("blk", F.floor(F.col("si") / bsz)))
-        return (pts.join(books, ["file_id", "blk", "si"], "left")
-                .select("file_id", "line_no", F.coalesce("bids", empty).alias("bids"),
+        return (pts.join(books, [*keys, "blk", "si"], "left")
+                .select(*keys, "line_no", F.coalesce("bids", empty).alias("bids"),
                         F.coalesce("asks", empty).alias("asks")))
 
 
@@ -229,10 +235,28 @@ def bucket_samples(headers: DataFrame, interval_ms: int) -> DataFrame:
     return last.select("file_id", F.col("m.line_no").alias("line_no"), "bucket")
 
 
+def variant_samples(headers: DataFrame, variants: DataFrame) -> DataFrame:
+    """Bucket samples for several parameter sets at once.
+
+    ``variants``: (variant, file_id, interval_ms, depth), one row per archive and
+    parameter set. Returns (variant, file_id, line_no, bucket, depth).
+    """
+    h = headers.select("file_id", "line_no", "ts").join(variants, "file_id")
+    bucketed = F.col("interval_ms") > BASE_INTERVAL_MS
+    h = h.withColumn("bucket", F.when(bucketed, F.col("ts") - F.pmod("ts", F.col("interval_ms")))
+                     .otherwise(F.col("ts")))
+    h = h.withColumn("bkey", F.when(bucketed, F.struct(F.lit(0).cast("bigint").alias("l"), "bucket"))
+                     .otherwise(F.struct(F.col("line_no").alias("l"), "bucket")))
+    last = (h.groupBy("variant", "file_id", "bkey", "depth")
+            .agg(F.max(F.struct("ts", "line_no")).alias("m")))
+    return last.select("variant", "file_id", F.col("m.line_no").alias("line_no"),
+                       F.col("bkey.bucket").alias("bucket"), "depth")
+
+
 def sampled_books(rp: Replay, interval_ms: int, depth: int) -> DataFrame:
     """Book at the last message of each time bucket: the sampled book table rows."""
     samples = bucket_samples(rp.ok_headers, interval_ms)
-    books = rp.books_at(samples.select("file_id", "line_no"), depth)
+    books = rp.books_at(samples.select("file_id", "line_no"), depth).drop("variant")
     hdr = rp.ok_headers.select("file_id", "line_no", "symbol", "file_date", "ts", "cts", "u", "seq")
     return (samples.join(hdr, ["file_id", "line_no"]).join(books, ["file_id", "line_no"])
             .select("file_id", "symbol", "file_date", F.col("bucket").alias("ts"),
@@ -240,10 +264,24 @@ def sampled_books(rp: Replay, interval_ms: int, depth: int) -> DataFrame:
                     "bids", "asks", "line_no"))
 
 
+def sampled_books_for(rp: Replay, variants: DataFrame) -> DataFrame:
+    """Sampled book rows for several (interval, depth) parameter sets in one plan.
+
+    ``variants``: (variant, file_id, interval_ms, depth). Output adds ``variant``.
+    """
+    samples = variant_samples(rp.ok_headers, variants)
+    books = rp.books_at(samples.select("variant", "file_id", "line_no", "depth"))
+    hdr = rp.ok_headers.select("file_id", "line_no", "symbol", "file_date", "ts", "cts", "u", "seq")
+    return (samples.join(hdr, ["file_id", "line_no"]).join(books, ["variant", "file_id", "line_no"])
+            .select("variant", "file_id", "symbol", "file_date", F.col("bucket").alias("ts"),
+                    F.col("ts").alias("source_ts"), "cts", F.lit("snapshot").alias("type"), "u", "seq",
+                    "bids", "asks", "line_no"))
+
+
 def message_books(rp: Replay, depth: int) -> DataFrame:
     """Book after every applied message of every ok archive, with the depth used."""
     hdr = rp.ok_headers.select("file_id", "line_no", "symbol", "file_date", "ts", "cts", "u", "seq")
-    books = rp.books_at(hdr.select("file_id", "line_no"), depth)
+    books = rp.books_at(hdr.select("file_id", "line_no"), depth).drop("variant")
     return (hdr.join(books, ["file_id", "line_no"])
             .select("file_id", "line_no", "symbol", "file_date", "ts", "cts",
                     F.lit("snapshot").alias("type"), "u", "seq", "bids", "asks",
@@ -276,7 +314,7 @@ def as_of_books(rp: Replay, files: DataFrame, step_ms: int, depth: int) -> DataF
             .where(F.col("last_line_no").isNotNull())
             .join(rp.status.where(F.col("status") == "ok").select("file_id"), "file_id", "left_semi"))
     samples = asof.select("file_id", F.col("last_line_no").alias("line_no")).distinct()
-    books = rp.books_at(samples, depth)
+    books = rp.books_at(samples, depth).drop("variant")
     return (asof.join(books.withColumnRenamed("line_no", "last_line_no"), ["file_id", "last_line_no"])
             .select("file_id", F.col("inst").alias("instant_ms"), "last_line_no", "bids", "asks"))
 
