@@ -126,10 +126,10 @@ def flatten_depth_strict(lines: DataFrame) -> DataFrame:
                                                       "missing")
 
 
-def flat_rows(lines: DataFrame) -> DataFrame:
-    """Typed flat message rows of the lines that strictly parse."""
+def flat_rows(fields: DataFrame) -> DataFrame:
+    """Typed flat message rows of the lines that strictly parse (``fields`` from ``depth_fields``)."""
     empty = F.array().cast(LEVELS_TYPE)
-    return (strict_outcome(depth_fields(lines)).where(F.col("outcome") == "ok")
+    return (strict_outcome(fields).where(F.col("outcome") == "ok")
             .select("file_id", "line_no", "symbol", "file_date", "ts", "cts", "type", "u", "seq",
                     F.when(F.col("b_not_list"), F.lit(None).cast(LEVELS_TYPE))
                      .otherwise(F.coalesce("b", empty)).alias("bids"),

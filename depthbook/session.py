@@ -22,7 +22,8 @@ ENGINE_CONF = {
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "depthbook") -> SparkSession:
     """Create or return a session with the engine settings applied."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
