@@ -155,6 +155,11 @@ def book_as_of(spark, base, depth: int = 10, step: str = "1h"):
     return as_of_books(Replay(t.archive_lines, t.archive_files), t.archive_files, ms, depth)
 
 
+def sampled_books_1m(spark, base):
+    """Top-10 book at the last message of every one-minute bucket of every archive."""
+    return _sampled(spark, base, 60_000, 10).drop("line_no")
+
+
 def best_quotes_series(spark, base):
     return bm.best_quotes(_sampled(spark, base, 60_000, 1)).drop("file_date")
 

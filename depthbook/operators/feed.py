@@ -262,3 +262,13 @@ def filter_symbols(msgs: DataFrame, pairs: DataFrame) -> DataFrame:
     cond = (m["sym"] == p["sym"]) & (p["delisted_on"].isNull() | m["day"].isNull()
                                      | (p["delisted_on"] > m["day"]))
     return m.join(p, cond, "left_semi").drop("sym", "day")
+
+
+# Reference SQL (DuckDB, input tables as views under their names) for the
+# landed-row report; the tests compare it with the report.
+
+DEDUPE_LANDED_SQL = """
+select recv_seq, any_value(conn_id) as conn_id, any_value(recv_ts) as recv_ts, any_value(line) as line,
+       count(*) as copies
+from feed_lines group by recv_seq
+"""

@@ -74,3 +74,41 @@ def symbol_universe(pairs: DataFrame, files: DataFrame, feed_symbols: DataFrame,
     return (rows.withColumn("problem", prob).where(F.col("problem").isNotNull())
             .groupBy("source", "symbol", "problem").agg(F.count(F.lit(1)).alias("rows"))
             .select("source", "symbol", "problem", "rows"))
+
+
+# Reference SQL (DuckDB, input tables as views under their names) stating what
+# the listings return; the tests compare each listing with it.
+
+LIST_BOOK_SQL = """
+with s as (
+  select *, upper(trim(symbol)) as sym,
+         row_number() over (partition by venue, upper(trim(symbol)), out_date, interval_label, depth
+                            order by written_at desc, output_id desc) as rn,
+         count(*) over (partition by venue, upper(trim(symbol)), out_date, interval_label, depth) as versions
+  from stored_outputs)
+select venue, sym as symbol, out_date, interval_label, depth, output_id, bytes, versions, bytes = 0 as empty
+from s where rn = 1
+"""
+
+PUBLISH_MANIFEST_SQL = """
+with s as (
+  select *, row_number() over (partition by path order by written_at desc, output_id desc) as rn
+  from stored_outputs)
+select path, regexp_replace(path, '^books/', '') as path_in_repo, venue, upper(trim(symbol)) as symbol,
+       out_date, bytes, bytes / 1048576.0 as size_mb, row_count as rows
+from s where rn = 1 and bytes > 0
+"""
+
+STORAGE_BY_SYMBOL_SQL = """
+with cur as (
+  select *, row_number() over (partition by venue, upper(trim(symbol)), out_date, interval_label, depth
+                               order by written_at desc, output_id desc) as rn
+  from stored_outputs),
+o as (select upper(trim(symbol)) as symbol, count(*) as n, sum(bytes) / 1048576.0 as mb
+      from cur where rn = 1 group by 1),
+a as (select upper(trim(symbol)) as symbol, count(*) as n, sum(bytes) / 1048576.0 as mb
+      from archive_files group by 1)
+select coalesce(o.symbol, a.symbol) as symbol, coalesce(o.n, 0) as output_files, coalesce(o.mb, 0) as output_mb,
+       coalesce(a.n, 0) as archive_files, coalesce(a.mb, 0) as archive_mb
+from o full join a on o.symbol = a.symbol
+"""
