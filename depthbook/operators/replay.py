@@ -157,18 +157,36 @@ class Replay:
         with ``variant`` (several independent sample sets over the same archives, e.g.
         different intervals) and ``depth`` per variant. Returns (variant, file_id,
         line_no, bids, asks), one row per sample; empty sides are empty arrays.
+
+        The book after a message does not depend on which parameter set asked for it,
+        so each distinct sample message is replayed once, at the largest depth any set
+        wants for its archive, and every set takes its own depth as a prefix.
         """
-        bsz = block_samples(samples)
-        if "variant" not in samples.columns:
-            samples = samples.withColumn("variant", F.lit(0))
         if "depth" not in samples.columns:
             samples = samples.withColumn("depth", F.lit(int(depth if depth is not None else 10)))
-        keys = ["variant", "file_id"]
-        books_of = samples.select(*keys, "depth").distinct()
+        if "variant" not in samples.columns:
+            return (self._books_at_points(samples.select("file_id", "line_no", "depth"), depth)
+                    .withColumn("variant", F.lit(0)))
+        books = self._books_at_points(samples.select("file_id", "line_no", "depth"), None)
+        per_set = samples.select("variant", "file_id", "line_no", F.col("depth").alias("set_depth"))
+        return per_set.join(books, ["file_id", "line_no"]).select(
+            "variant", "file_id", "line_no",
+            F.slice("bids", 1, F.col("set_depth")).alias("bids"),
+            F.slice("asks", 1, F.col("set_depth")).alias("asks"))
+
+    def _books_at_points(self, points: DataFrame, depth: int | None) -> DataFrame:
+        """Books at distinct sample messages: (file_id, line_no, bids, asks).
+
+        ``points``: (file_id, line_no, depth); an archive is ranked to the largest
+        depth asked of it.
+        """
+        bsz = block_samples(points)
+        keys = ["file_id"]
+        books_of = points.groupBy("file_id").agg(F.max("depth").alias("depth"))
+        marks = points.select("file_id", "line_no").distinct().withColumn("is_sample", F.lit(True))
         hdr = (self.ok_headers.select("file_id", "line_no", "epoch", "is_snapshot")
                .join(books_of, "file_id")
-               .join(samples.select(*keys, "line_no", F.lit(True).alias("is_sample")),
-                     [*keys, "line_no"], "left")
+               .join(marks, ["file_id", "line_no"], "left")
                .withColumn("is_sample", F.coalesce("is_sample", F.lit(False))))
         hdr = running_count(hdr, keys, "line_no", F.col("is_sample"), "cum")
         hdr = self._stage(hdr.withColumn("si", F.col("cum") - F.col("is_sample").cast("bigint")),
@@ -180,7 +198,7 @@ class Replay:
                                    F.col("si").alias("next_epoch_si")), [*keys, "epoch"], "left")
                 .join(totals, keys)
                 .select(*keys, "epoch", F.coalesce("next_epoch_si", "n_samples").alias("epoch_end")))
-        ups = self.level_updates().join(hdr.select(*keys, "line_no", "si", "depth"),
+        ups = self.level_updates().join(hdr.select("file_id", "line_no", "si", "depth"),
                                         ["file_id", "line_no"])
         w = Window.partitionBy(*keys, "epoch", "side", "price").orderBy("line_no", "ord")
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -217,7 +235,7 @@ class Replay:
         pts = (hdr.where("is_sample").select(*keys, "line_no", "si")
                .withColumn("blk", F.floor(F.col("si") / bsz)))
         return (pts.join(books, [*keys, "blk", "si"], "left")
-                .select(*keys, "line_no", F.coalesce("bids", empty).alias("bids"),
+                .select("file_id", "line_no", F.coalesce("bids", empty).alias("bids"),
                         F.coalesce("asks", empty).alias("asks")))
 
 

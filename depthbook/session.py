@@ -20,12 +20,19 @@ ENGINE_CONF = {
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "depthbook") -> SparkSession:
-    """Create or return a session with the engine settings applied."""
+                  app_name: str = "depthbook", driver_memory: str | None = None) -> SparkSession:
+    """Create or return a session with the engine settings applied.
+
+    ``driver_memory`` sizes the JVM heap of a local-mode session, where the driver
+    also runs every task; it only takes effect when this call starts the JVM. On a
+    cluster, executor memory comes from the cluster's own configuration.
+    """
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in ENGINE_CONF.items():

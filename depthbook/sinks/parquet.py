@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 ZSTD_LEVEL = "19"
 
 
+def _write_tasks(df: DataFrame) -> int:
+    """Tasks of the write shuffle. A level-19 ZSTD file has a large fixed setup cost,
+    so the count is fixed (adaptive execution would fold a small table into one task
+    that writes every file in turn)."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _writer(df: DataFrame, partition_cols: list[str], mode: str, max_records: int | None = None):
     w = (df.write.mode(mode).partitionBy(*partition_cols)
          .option("compression", "zstd").option("parquet.compression.codec.zstd.level", ZSTD_LEVEL))
@@ -28,8 +35,7 @@ def _writer(df: DataFrame, partition_cols: list[str], mode: str, max_records: in
 def write_book(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
                mode: str = "overwrite") -> None:
     """Write rows partitioned by ``partition_cols``, each file sorted by ``sort_cols``."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(parts, *[F.col(c) for c in partition_cols + sort_cols[:1]])
+    ordered = (df.repartitionByRange(_write_tasks(df), *[F.col(c) for c in partition_cols + sort_cols[:1]])
                .sortWithinPartitions(*partition_cols, *sort_cols))
     _writer(ordered, partition_cols, mode).parquet(path)
 
@@ -57,6 +63,12 @@ def verify_counts(expected: DataFrame, found: DataFrame, keys: list[str]) -> Dat
 
 def append_rows(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
                 max_records: int | None = None) -> None:
-    """Append rows as new files; files already in the table are never rewritten."""
-    ordered = df.sortWithinPartitions(*partition_cols, *sort_cols)
+    """Append rows as new files; files already in the table are never rewritten.
+
+    Rows are range-partitioned on the partition columns plus the first sort column,
+    so each task writes a few large files and one hot partition still spreads over
+    several tasks.
+    """
+    ordered = (df.repartitionByRange(_write_tasks(df), *[F.col(c) for c in partition_cols + sort_cols[:1]])
+               .sortWithinPartitions(*partition_cols, *sort_cols))
     _writer(ordered, partition_cols, "append", max_records).parquet(path)
