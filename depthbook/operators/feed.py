@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import positions, running_count, with_previous
 from depthbook.functions.scalars import epoch_ms_of_local, utc_day
-from depthbook.operators.parse import integer_field, quote_bare_numbers, variant_field
+from depthbook.operators.parse import integer_field, variant_field, with_parsed_json
 from depthbook.session import materialize
 
 LEVELS_TYPE = "array<array<string>>"
@@ -43,8 +43,7 @@ def dedupe_lines(feed_lines: DataFrame) -> DataFrame:
 def envelope_fields(feed_lines: DataFrame) -> DataFrame:
     """Every landed row with ``is_envelope`` (a JSON object with a text stream and an
     object data) and the parsed capture columns."""
-    v = F.try_parse_json(quote_bare_numbers(F.col("line")))
-    parsed = feed_lines.select("*", v.alias("__v"))
+    parsed = with_parsed_json(feed_lines, "line")
     v = F.col("__v")
     stream_v = variant_field(v, "$.stream")
     data_v = variant_field(v, "$.data")
@@ -78,8 +77,7 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot bodies with an integer ``lastUpdateId`` -> capture rows; error bodies dropped."""
-    v = F.try_parse_json(quote_bare_numbers(F.col("body")))
-    body = snapshots.select("*", v.alias("__v"))
+    body = with_parsed_json(snapshots, "body")
     v = F.col("__v")
     snap_id = integer_field(v, "$.lastUpdateId")
     return body.select(

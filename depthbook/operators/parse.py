@@ -24,6 +24,18 @@ def quote_bare_numbers(line: Column) -> Column:
     return F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
 
 
+def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
+    """Add ``__v``: the column ``text`` parsed once into a VARIANT (NULL when not JSON).
+
+    The value comes out of a one-element ``explode``. Catalyst never pushes a
+    predicate on a generator's output below the generator, so a later filter on a
+    parsed field (say, the message type) reads the parsed value instead of having
+    the parse inlined into the pushed-down predicate and run again for each use.
+    """
+    v = F.try_parse_json(quote_bare_numbers(F.col(text)))
+    return df.select("*", F.explode(F.array(v)).alias("__v"))
+
+
 def variant_field(v: Column, path: str) -> Column:
     """The value at ``path`` as a VARIANT; NULL when absent, a variant null when JSON null."""
     return F.try_variant_get(v, path, "variant")
@@ -48,9 +60,8 @@ def present(v: Column, path: str) -> Column:
 def with_line_variant(lines: DataFrame) -> DataFrame:
     """Add ``__v`` (the parsed line) and the line-level flags."""
     line = F.col("line")
-    return lines.select(
+    return with_parsed_json(lines, "line").select(
         "*",
-        F.try_parse_json(quote_bare_numbers(line)).alias("__v"),
         line.isNull().alias("is_null_line"),
         (line.isNotNull() & (F.trim(line) == "")).alias("is_blank"),
     ).withColumn("is_json", F.col("__v").isNotNull()).withColumn(

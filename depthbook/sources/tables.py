@@ -11,9 +11,28 @@ TABLES = (
 )
 
 
+# Tables of raw JSON text whose parsing is the heavy per-row work.
+TEXT_TABLES = ("archive_lines", "feed_lines", "feed_snapshots")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    Parsing JSON text is CPU work per row; a small table stored as one row group
+    would otherwise be parsed by one task. A large input already has many more
+    splits than cores and is returned unchanged, so its text is never shuffled.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input table stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_small_input(df) if name in TEXT_TABLES else df
 
 
 class Tables:
