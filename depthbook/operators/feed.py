@@ -242,8 +242,10 @@ def connection_sessions(feed_lines: DataFrame, snapshots: DataFrame) -> DataFram
 
 
 def dedupe_report(feed_lines: DataFrame) -> DataFrame:
+    """One row per arrival position with its copy count; ``recv_ts`` as a session-zone
+    (UTC) timestamp, the same wall-clock value."""
     return feed_lines.groupBy("recv_seq").agg(
-        F.first("conn_id").alias("conn_id"), F.first("recv_ts").alias("recv_ts"),
+        F.first("conn_id").alias("conn_id"), F.first("recv_ts").cast("timestamp").alias("recv_ts"),
         F.first("line").alias("line"), F.count(F.lit(1)).alias("copies"))
 
 
