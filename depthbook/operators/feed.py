@@ -272,3 +272,14 @@ select recv_seq, any_value(conn_id) as conn_id, any_value(recv_ts) as recv_ts, a
        count(*) as copies
 from feed_lines group by recv_seq
 """
+
+LATE_ARRIVALS_SQL = """
+with d as (select distinct on (recv_seq) * from feed_lines),
+p as (select recv_seq, conn_id, upper(split_part(json_extract_string(line, '$.stream'), '@', 1)) as symbol,
+             try_cast(json_extract(line, '$.data.E') as bigint) as event_ms, epoch_us(recv_ts) // 1000 as recv_ms,
+             json_extract(line, '$.data') as data, json_extract(line, '$.stream') as stream
+      from d where json_valid(line) and json_type(line) = 'OBJECT')
+select recv_seq, conn_id, symbol, event_ms, recv_ms - event_ms as lag_ms from p
+where json_type(stream) = 'VARCHAR' and json_type(data) = 'OBJECT' and event_ms is not null
+  and recv_ms - event_ms > 1000
+"""
