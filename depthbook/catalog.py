@@ -25,12 +25,15 @@ from depthbook.operators.parse import depth_fields, flat_rows, flatten_depth_str
 from depthbook.operators.replay import Replay, as_of_books, book_epochs as _epochs, sampled_books
 from depthbook.plans import backfill as bf
 from depthbook.plans import storage as stg
-from depthbook.session import work_dir
+from depthbook.session import apply_engine_conf, work_dir
 from depthbook.sinks.parquet import partition_counts, verify_counts, write_book as _write
 from depthbook.sources.tables import Tables
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
+    """The input tables, after applying the settings the engine relies on (UTC days,
+    adaptive execution, dynamic partition overwrite) to the caller's session."""
+    apply_engine_conf(spark)
     return Tables(spark, base)
 
 
