@@ -213,11 +213,18 @@ class Replay:
         blocks = sp.withColumn("blk", F.explode(F.sequence(
             F.floor(F.col("lo") / bsz), F.floor((F.col("hi") - 1) / bsz))))
         key = F.when(F.col("side") == "bid", -sort_price("price")).otherwise(sort_price("price"))
+        # A span live at every sample of its block that is not among the block's
+        # `depth` best such spans is outranked at each of those samples by spans that
+        # are live there too, so it is never listed: drop it before expanding.
+        whole = (F.col("lo") <= F.col("blk") * bsz) & (F.col("hi") >= (F.col("blk") + 1) * bsz)
+        by_block = Window.partitionBy(*keys, "blk", "side", "whole").orderBy("k", "born")
         expanded = (blocks.repartition(*keys, "blk")
+                    .withColumn("k", key).withColumn("whole", whole)
+                    .withColumn("wrk", F.row_number().over(by_block))
+                    .where(~F.col("whole") | (F.col("wrk") <= F.col("depth")))
                     .withColumn("si", F.explode(F.sequence(
                         F.greatest("lo", F.col("blk") * bsz),
-                        F.least("hi", (F.col("blk") + 1) * bsz) - 1)))
-                    .withColumn("k", key))
+                        F.least("hi", (F.col("blk") + 1) * bsz) - 1))))
         rank_w = Window.partitionBy(*keys, "blk", "si", "side").orderBy("k", "born")
         top = expanded.withColumn("rk", F.row_number().over(rank_w))
         if depth is not None:
