@@ -27,7 +27,7 @@ from depthbook.llm.words import WordCache, once_per_worker, tokenizer_json, utf8
 
 
 class FragmentBpe:
-    """Encoder and decoder for the content of one tokenizer file."""
+    """Encoder for the content of one tokenizer file."""
 
     def __init__(self, spec: str):
         parsed = json.loads(spec)
@@ -45,10 +45,7 @@ class FragmentBpe:
         split = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.ascii_pieces = re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.names = np.array([""] * (1 + max([*self.vocab.values(), *self.special.values()])), object)
-        for token, i in (self.vocab | self.special).items():
-            self.names[i] = token
-        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged)
+        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged, 150_000)
 
     def fragments_of(self, piece: str) -> list[str]:
         """``piece`` cut at every forced boundary; the last fragment carries the suffix."""
@@ -120,9 +117,14 @@ class FragmentBpe:
         """Ids of a whole text as little-endian 32-bit integers."""
         return b"".join(ids for words in word_runs(text) for ids in map(self.words.__getitem__, words))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The tokens of ``ids`` joined by one space, special tokens included."""
-        return " ".join(self.names[ids].tolist())
+
+def token_names(spec: str) -> np.ndarray:
+    """The token of each id, special tokens included, from the content of a tokenizer file."""
+    parsed = json.loads(spec)
+    tokens = parsed["model"]["vocab"] | {token["content"]: token["id"] for token in parsed["added_tokens"]}
+    names = np.full(1 + max(tokens.values()), "", object)
+    names[list(tokens.values())] = list(tokens)
+    return names
 
 
 def encode(text: Column | str, tokenizer_file: str | None = None) -> Column:
@@ -140,14 +142,12 @@ def encode(text: Column | str, tokenizer_file: str | None = None) -> Column:
 
 
 def decode(ids: Column | str, tokenizer_file: str | None = None) -> Column:
-    """Text of an ARRAY<INT> column of token ids; null counts as no ids."""
-    spec = SparkSession.active().sparkContext.broadcast(tokenizer_json(tokenizer_file))
+    """The tokens of an ARRAY<INT> column of ids, joined by one space; null counts as no ids."""
+    names = SparkSession.active().sparkContext.broadcast(token_names(tokenizer_json(tokenizer_file)))
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        bpe = once_per_worker(f"bpe {hash(spec.value)}", lambda: FragmentBpe(spec.value))
-        return pa.array([bpe.decode(row.values.to_numpy() if row.is_valid else np.array([], np.int32)) for row in rows],
-                        pa.string())
+        return pa.array([" ".join(names.value[row.values.to_numpy()].tolist()) if row.is_valid else "" for row in rows], pa.string())
 
     return text.asNondeterministic()(ids)
 
