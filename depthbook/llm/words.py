@@ -37,7 +37,7 @@ class WordCache(dict):
     memory stays bounded on any number of distinct words.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
