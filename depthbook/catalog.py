@@ -221,8 +221,9 @@ def write_book(spark, base):
     return partition_counts(spark.read.schema(SAMPLED_SCHEMA).parquet(path), ["symbol", "date"])
 
 
-def verify_write(spark, base):
-    """Write the default sampled books, read them back and compare rows per partition."""
+def verify_write(spark, base, verify: bool = True):
+    """Write the default sampled books, read them back and compare rows per partition.
+    With ``verify`` off nothing is compared and no row comes back."""
     rows = _sampled(spark, base, 60_000, 10).withColumnRenamed("file_date", "date") \
         .withColumn("interval", F.lit("1m")).withColumn("depth", F.lit(10))
     from depthbook.session import materialize
@@ -231,7 +232,8 @@ def verify_write(spark, base):
     _write(rows, path, ["symbol", "date", "interval", "depth"], ["ts", "line_no"])
     from depthbook.jobs.archive_jobs import SAMPLED_SCHEMA
     found = partition_counts(spark.read.schema(SAMPLED_SCHEMA).parquet(path), ["symbol", "date"])
-    return verify_counts(partition_counts(rows, ["symbol", "date"]), found, ["symbol", "date"])
+    counts = verify_counts(partition_counts(rows, ["symbol", "date"]), found, ["symbol", "date"])
+    return counts if verify else counts.where(F.lit(False))
 
 
 # ---- live feed ----------------------------------------------------------------------------

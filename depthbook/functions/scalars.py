@@ -7,9 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
-# Epoch milliseconds outside roughly years 1653..2286 are treated as unknown days,
-# so a garbage value can never overflow the date arithmetic under ANSI mode.
-_DAY_MS_LIMIT = 10_000_000_000_000
+# Epoch milliseconds of the years 1 to 9999, the days that a DATE can hold.
+_FIRST_DAY_MS, _LAST_DAY_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # Interval text handling: the base message cadence of the archives and the unit
 # suffixes with their length in milliseconds.
@@ -43,11 +42,12 @@ def bucket_start(ts, interval_ms: int) -> Column:
 
 
 def utc_day(ms) -> Column:
-    """UTC calendar day of epoch milliseconds, independent of the session time zone."""
-    m = col(ms)
-    days = F.floor(m / F.lit(MS_PER_DAY)).cast("int")
-    return F.when(m.between(-_DAY_MS_LIMIT, _DAY_MS_LIMIT),
-                  F.date_add(F.lit("1970-01-01").cast("date"), days))
+    """UTC calendar day of epoch milliseconds, independent of the session time zone.
+
+    NULL before the year 1 and after the year 9999.
+    """
+    m = F.when(col(ms).between(_FIRST_DAY_MS, _LAST_DAY_MS), col(ms))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(m / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def day_start_ms(d) -> Column:
@@ -61,14 +61,19 @@ def epoch_ms_of_local(name: str) -> Column:
                   f"CAST(`{name}` AS TIMESTAMP_NTZ))")
 
 
+def trimmed(c) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def clean_symbol(c) -> Column:
     """Symbol text as used for matching: trimmed and upper-cased."""
-    return F.upper(F.trim(col(c)))
+    return F.upper(trimmed(c))
 
 
 def symbol_list(c) -> Column:
     """Comma list of symbols -> distinct trimmed, upper-cased, non-empty items in order."""
-    items = F.transform(F.split(col(c), ","), lambda x: F.upper(F.trim(x)))
+    items = F.transform(F.split(col(c), ","), clean_symbol)
     return F.array_distinct(F.filter(items, lambda x: x != F.lit("")))
 
 
@@ -81,7 +86,7 @@ def interval_fields(text) -> dict[str, Column]:
     without trailing zeros or point followed by the suffix. Unknown suffixes,
     unreadable numbers and non-positive results give ``ok`` false.
     """
-    t = F.lower(F.trim(col(text)))
+    t = F.lower(trimmed(text))
     is_raw = t.isin("", "raw")
     pattern = r"^([0-9]+\.?[0-9]*|\.[0-9]+)(ms|s|m|h)$"
     number = F.regexp_extract(t, pattern, 1)
@@ -94,9 +99,9 @@ def interval_fields(text) -> dict[str, Column]:
     raw_ms = F.floor(amount * unit.cast("decimal(38,10)")).try_cast("bigint")
     good = (~is_raw) & (number != "") & amount.isNotNull() & (raw_ms > 0)
     text_num = amount.cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(text_num, "0+$", ""), r"\.$", "")
+    short = F.regexp_replace(F.regexp_replace(text_num, "0+$", ""), r"\.$", "")
     ms = F.when(is_raw, F.lit(BASE_INTERVAL_MS).cast("bigint")).when(good, raw_ms)
-    label = F.when(is_raw, F.lit("raw")).when(good, F.concat(trimmed, suffix))
+    label = F.when(is_raw, F.lit("raw")).when(good, F.concat(short, suffix))
     ok = F.coalesce(is_raw | good, F.lit(False))
     return {"ms": ms, "label": label, "ok": ok}
 
@@ -136,11 +141,3 @@ def encode_pairs(c) -> Column:
     return F.concat(F.lit("["), F.array_join(F.transform(
         levels, lambda x: F.concat(F.lit('["'), F.get(x, 0), F.lit('", "'), F.get(x, 1), F.lit('"]'))), ", "),
         F.lit("]"))
-
-
-def encode_structs(c) -> Column:
-    """``encode_pairs`` for ``array<struct<price:string,qty:string>>`` book columns."""
-    levels = F.coalesce(col(c), F.array().cast("array<struct<price:string,qty:string>>"))
-    return F.concat(F.lit("["), F.array_join(F.transform(
-        levels, lambda x: F.concat(F.lit('["'), x["price"], F.lit('", "'), x["qty"], F.lit('"]'))),
-        ", "), F.lit("]"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import positions, running_count, with_previous
-from depthbook.functions.scalars import epoch_ms_of_local, utc_day
+from depthbook.functions.scalars import clean_symbol, epoch_ms_of_local, utc_day
 from depthbook.operators.parse import integer_field, variant_field, with_parsed_json
 from depthbook.session import materialize
 
@@ -234,7 +234,8 @@ def connection_sessions(feed_lines: DataFrame, snapshots: DataFrame) -> DataFram
         F.array_sort(F.collect_set(F.when(F.col("is_envelope") & (F.col("event_type") == "depthUpdate"),
                                           F.col("symbol")))).alias("symbols"))
     sn = snapshots.groupBy("conn_id").agg(F.count(F.lit(1)).alias("snapshots"))
-    dur = (epoch_ms_of_local("last_recv") - epoch_ms_of_local("first_recv")) / F.lit(1000.0)
+    first, last = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("first_recv", "last_recv"))
+    dur = (last - first) / F.lit(1_000_000.0)
     return per.join(sn, "conn_id", "left").select(
         "conn_id", F.col("first_recv").cast("timestamp"), F.col("last_recv").cast("timestamp"),
         dur.alias("duration_s"), "lines", "bad_lines", "symbols",
@@ -250,14 +251,14 @@ def dedupe_report(feed_lines: DataFrame) -> DataFrame:
 
 
 def listed_symbols(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.upper(F.trim("symbol")).alias("sym"), "listed_on", "delisted_on")
+    return pairs.select(clean_symbol("symbol").alias("sym"), "listed_on", "delisted_on")
 
 
 def filter_symbols(msgs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Keep messages whose symbol (trimmed, upper-cased) is subscribed: listed in the
     pair list and not delisted before the message's UTC day. A NULL event day keeps
     the message when the symbol is listed at all."""
-    m = msgs.withColumn("sym", F.upper(F.trim("symbol"))).withColumn("day", utc_day("event_ms"))
+    m = msgs.withColumn("sym", clean_symbol("symbol")).withColumn("day", utc_day("event_ms"))
     p = listed_symbols(pairs)
     cond = (m["sym"] == p["sym"]) & (p["delisted_on"].isNull() | m["day"].isNull()
                                      | (p["delisted_on"] > m["day"]))

@@ -20,8 +20,15 @@ LINE_KEYS = ("line_id", "file_id", "symbol", "file_date", "path", "line_no")
 
 
 def quote_bare_numbers(line: Column) -> Column:
-    """Quote numbers that stand directly in a JSON list, keeping their written text."""
-    return F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    """Quote numbers that stand directly in a JSON list, keeping their written text.
+
+    Cut at its quotation marks, a line is outside and inside of strings in turn; only
+    the parts outside change. Escaped characters are hidden while it is cut.
+    """
+    hidden = F.replace(F.replace(line, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    parts = F.transform(F.split(hidden, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, _BARE_NUMBER, '$1"$2"')).otherwise(part))
+    return F.replace(F.replace(F.array_join(parts, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
 
 
 def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
@@ -31,9 +38,18 @@ def with_parsed_json(df: DataFrame, text: str) -> DataFrame:
     predicate on a generator's output below the generator, so a later filter on a
     parsed field (say, the message type) reads the parsed value instead of having
     the parse inlined into the pushed-down predicate and run again for each use.
+
+    The text is parsed as the only element of a list, which rejects anything behind
+    the value. Only a line that is valid and has bare numbers in a list is parsed
+    again, with those numbers quoted.
     """
-    v = F.try_parse_json(quote_bare_numbers(F.col(text)))
-    return df.select("*", F.explode(F.array(v)).alias("__v"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    single = F.when(F.try_variant_get("__listed", "$[1]", "variant").isNull(),
+                    F.try_variant_get("__listed", "$[0]", "variant"))
+    value = F.when(single.isNotNull() & F.col(text).rlike(_BARE_NUMBER),
+                   F.try_parse_json(quote_bare_numbers(F.col(text)))).otherwise(single)
+    return (df.select("*", F.explode(F.array(listed)).alias("__listed"))
+            .select(*df.columns, F.explode(F.array(value)).alias("__v")))
 
 
 def variant_field(v: Column, path: str) -> Column:

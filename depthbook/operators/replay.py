@@ -342,8 +342,3 @@ def as_of_books(rp: Replay, files: DataFrame, step_ms: int, depth: int) -> DataF
     books = rp.books_at(samples, depth).drop("variant")
     return (asof.join(books.withColumnRenamed("line_no", "last_line_no"), ["file_id", "last_line_no"])
             .select("file_id", F.col("inst").alias("instant_ms"), "last_line_no", "bids", "asks"))
-
-
-def positions_of_messages(rp: Replay) -> DataFrame:
-    """Applied messages of ok archives numbered 1.. in line order (for previous-message lookups)."""
-    return positions(rp.ok_headers.select("file_id", "line_no"), ["file_id"], "line_no", "pos")

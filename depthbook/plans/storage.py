@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depthbook.functions.scalars import clean_symbol
+from depthbook.functions.scalars import clean_symbol, symbol_list
 
 BOOK_KEY = ["venue", "symbol", "out_date", "interval_label", "depth"]
 MB = 1048576.0
@@ -62,9 +62,8 @@ def symbol_universe(pairs: DataFrame, files: DataFrame, feed_symbols: DataFrame,
     undated = (feed_symbols.select(F.lit("feed").alias("source"), clean_symbol("symbol").alias("symbol"),
                                    F.lit(None).cast("date").alias("day"))
                .unionByName(requests.select(F.lit("requests").alias("source"),
-                                            F.explode(F.split("symbols", ",")).alias("s"))
-                            .select("source", clean_symbol("s").alias("symbol"), F.lit(None).cast("date").alias("day"))
-                            .where(F.col("symbol") != "")))
+                                            F.explode(symbol_list("symbols")).alias("symbol"),
+                                            F.lit(None).cast("date").alias("day"))))
     rows = dated.unionByName(undated).join(p, "symbol", "left")
     outside = (F.col("day") < F.col("listed_on")) | (F.col("delisted_on").isNotNull() & (
         F.col("day") >= F.col("delisted_on")))

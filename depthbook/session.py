@@ -16,6 +16,8 @@ ENGINE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON object that repeats a key is valid; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -71,15 +73,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/depthbook/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be listed by the Python runtime."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def materialize(df, name: str):
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 

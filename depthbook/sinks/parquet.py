@@ -44,13 +44,6 @@ def partition_counts(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return df.groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def read_back(spark, path: str, schema=None) -> DataFrame:
-    r = spark.read
-    if schema is not None:
-        r = r.schema(schema)
-    return r.parquet(path)
-
-
 def verify_counts(expected: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
     """Per partition: expected rows vs rows read back; ``ok`` when equal."""
     e = expected.withColumnRenamed("rows", "expected")

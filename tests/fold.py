@@ -1,118 +1,108 @@
-"""An independent sequential replay of archive lines, used as the expected result
-of the relational replay in tests. Plain Python, one archive at a time."""
+"""Expected results for the replay and sequencing tests, worked out from their definitions in
+plain Python.
+
+A book isn't replayed here. Each applied message knows all level updates since the latest
+snapshot, and a side of the book follows from them: the last update of each price text
+counts, and prices whose last quantity is zero are out.
+"""
 
 from __future__ import annotations
 
 import json
+import math
 import re
-
-_BARE = re.compile(r"([\[,]\s*)(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)(?=\s*[,\]])")
+from typing import NamedTuple
 
 
-def _num(text):
-    try:
-        return float(text)
-    except (TypeError, ValueError):
-        return None
+class Number(str):
+    """A JSON number, kept as the text it was written with."""
 
 
-def is_zero(q):
-    v = _num(q)
-    return v is not None and v == 0.0
+def _refuse(constant):
+    raise ValueError(constant)
 
 
 def load(line):
-    """JSON value of a line with bare numbers in lists kept as their written text."""
-    if line is None or line.strip() == "":
+    """(value, True) of a line of JSON, (None, False) for anything else."""
+    try:
+        return json.loads(line, parse_int=Number, parse_float=Number, parse_constant=_refuse), True
+    except (TypeError, ValueError):
         return None, False
+
+
+def value_of(text):
+    """The number that a text reads as, NaN if it doesn't."""
     try:
-        return json.loads(_BARE.sub(lambda m: m.group(1) + '"' + m.group(2) + '"', line)), True
+        return float(text)
     except ValueError:
-        return None, False
+        return math.nan
 
 
-def _int(v):
-    return v if isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63 else None
+def whole(value):
+    """A JSON number as a 64-bit integer, None if it isn't one."""
+    if isinstance(value, Number) and re.fullmatch("-?[0-9]+", value) and -2**63 <= int(value) < 2**63:
+        return int(value)
+    return None
 
 
-class Side:
-    def __init__(self, descending):
-        self.descending = descending
-        self.levels = {}
+class Message(NamedTuple):
+    """An applied message; ``updates`` are those of its side ("b" or "a") since the latest snapshot."""
 
-    def apply(self, updates):
-        for price, qty in updates or []:
-            if is_zero(qty):
-                self.levels.pop(price, None)
-            else:
-                self.levels[price] = qty
-
-    def top(self, depth):
-        if depth <= 0:
-            return []
-        items = list(self.levels.items())
-
-        def key(it):
-            v = _num(it[0])
-            return 0.0 if v is None else v
-        items.sort(key=key, reverse=self.descending)
-        return [(p, q) for p, q in items[:depth]]
-
-
-def replay_archive(lines, depth):
-    """lines: list of (line_no, text) in order. Returns (status, rows) where rows are
-    (line_no, ts, cts, u, seq, bids, asks) after each applied message."""
-    bids, asks = Side(True), Side(False)
-    ready = False
-    rows = []
-    snapshot_applied = False
-    for line_no, text in lines:
-        obj, ok = load(text)
-        if not ok:
+    line_no: int
+    ts: int | None
+    cts: int | None
+    u: int | None
+    seq: int | None
+    log: list
+    first: int
+    last: int
+
+    def updates(self, side):
+        return [level for message in self.log[self.first:self.last + 1] for level in message[side]]
+
+    def top(self, side, depth):
+        """The best ``depth`` levels. Of equal numbers, the one that has been in the book longer comes first."""
+        seen = {}
+        for place, (price, qty) in enumerate(self.updates(side)):
+            since = seen.get(price, (None,))[0]
+            seen[price] = (None, None) if value_of(qty) == 0 else (place if since is None else since, str(qty))
+        best_first = -1 if side == "b" else 1
+
+        def rank(item):
+            number = value_of(item[0])
+            return (0.0 if math.isnan(number) else number) * best_first, item[1][0]
+
+        live = [item for item in seen.items() if item[1][0] is not None]
+        return [(str(price), qty) for price, (_, qty) in sorted(live, key=rank)[:depth]]
+
+
+def archive_messages(lines):
+    """("ok", applied messages) of an archive given as (line_no, text) in order, or ("failed", [])."""
+    values = [(line_no, *load(text)) for line_no, text in lines]
+    if any(valid and not isinstance(value, dict) for _, value, valid in values):
+        return "failed", []
+    log, rows, start = [], [], None
+    for line_no, value, valid in values:
+        kind = value.get("type") if valid else None
+        if kind != "snapshot" and (kind != "delta" or start is None):
             continue
-        if not isinstance(obj, dict):
+        data = value["data"] if isinstance(value.get("data"), dict) else {}
+        sides = {side: data.get(side) if data.get(side) is not None else [] for side in "ba"}
+        if not all(isinstance(s, list) and all(isinstance(x, list) and len(x) == 2 for x in s) for s in sides.values()):
             return "failed", []
-        typ = obj.get("type")
-        data = obj.get("data")
-        data = data if isinstance(data, dict) else {}
-        b, a = data.get("b"), data.get("a")
-        if typ not in ("snapshot", "delta"):
-            continue
-        if typ == "delta" and not ready:
-            continue
-        for lv in (b, a):
-            if lv is None:
-                continue
-            if not isinstance(lv, list) or any(not isinstance(x, list) or len(x) != 2 for x in lv):
-                return "failed", []
-        b = [[str(p) if not isinstance(p, str) else p, str(q) if not isinstance(q, str) else q]
-             for p, q in (b or [])]
-        a = [[str(p) if not isinstance(p, str) else p, str(q) if not isinstance(q, str) else q]
-             for p, q in (a or [])]
-        if typ == "snapshot":
-            bids.levels.clear()
-            asks.levels.clear()
-            ready = True
-            snapshot_applied = True
-        bids.apply(b)
-        asks.apply(a)
-        rows.append((line_no, _int(obj.get("ts")), _int(obj.get("cts")), _int(data.get("u")),
-                     _int(data.get("seq")), bids.top(depth), asks.top(depth)))
-    if not snapshot_applied:
-        return "failed", []
-    return "ok", rows
+        start = len(log) if kind == "snapshot" else start
+        log.append({"line_no": line_no, **sides})
+        rows.append(Message(line_no, whole(value.get("ts")), whole(value.get("cts")), whole(data.get("u")),
+                            whole(data.get("seq")), log, start, len(log) - 1))
+    return ("ok", rows) if rows else ("failed", [])
 
 
 def sample(rows, interval_ms):
-    """Last row (greatest ts, then line_no; NULL ts its own bucket) of each bucket."""
-    best = {}
-    for r in rows:
-        ts = r[1]
-        bucket = None if ts is None else ts - ts % interval_ms
-        k = (-1, r[0]) if ts is None else (0, ts, r[0])
-        if bucket not in best or k > best[bucket][0]:
-            best[bucket] = (k, r)
-    return {b: r for b, (k, r) in best.items()}
+    """Last message (greatest ts, then line_no) of each bucket; those without ts are a bucket of their own."""
+    buckets = {}
+    for row in rows:
+        buckets.setdefault(None if row.ts is None else row.ts // interval_ms * interval_ms, []).append(row)
+    return {bucket: max(found, key=lambda r: (r.ts or 0, r.line_no)) for bucket, found in buckets.items()}
 
 
 def sequence_events(events):

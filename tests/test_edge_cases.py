@@ -46,9 +46,9 @@ def _books(df):
 def test_message_books_follow_the_rules(spark):
     lines = _lines(spark, ARCHIVE)
     got = _books(message_books(Replay(lines), 10))
-    status, rows = fold.replay_archive(list(enumerate(ARCHIVE, 1)), 10)
+    status, rows = fold.archive_messages(list(enumerate(ARCHIVE, 1)))
     assert status == "ok"
-    assert got == {r[0]: (r[5], r[6]) for r in rows}
+    assert got == {r.line_no: (r.top("b", 10), r.top("a", 10)) for r in rows}
     # after line 3 the re-inserted "100" ranks after "100.0" (equal numbers by insertion)
     assert got[3][0][:2] == [("100.0", "2"), ("100", "5")]
     # non-numeric price ranks as 0: last among bids

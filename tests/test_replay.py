@@ -1,4 +1,4 @@
-"""Relational replay compared with an independent sequential fold."""
+"""Relational replay compared with an expected result from its definition."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +8,11 @@ from depthbook.operators.replay import Replay, as_of_books, message_books, sampl
 from depthbook.sources.tables import read_table
 
 
-def _expected(spark, lines, depth):
+def _expected(lines):
     pdf = lines.select("file_id", "line_no", "line").toPandas().sort_values(["file_id", "line_no"])
     out = {}
     for fid, g in pdf.groupby("file_id"):
-        status, rows = fold.replay_archive(list(zip(g.line_no, g.line)), depth)
+        status, rows = fold.archive_messages(list(zip(g.line_no, g.line)))
         out[int(fid)] = (status, rows)
     return out
 
@@ -28,10 +28,10 @@ def test_sampled_books_match_fold(spark, data_dir, scale, small_pieces):
     got = {(r.file_id, r.ts): (r.line_no, r.source_ts, _levels(r.bids), _levels(r.asks))
            for r in sampled_books(Replay(lines, files), 60_000, 10).collect()}
     exp = {}
-    for fid, (status, rows) in _expected(spark, lines, 10).items():
+    for fid, (status, rows) in _expected(lines).items():
         if status == "ok":
             for bucket, r in fold.sample(rows, 60_000).items():
-                exp[(fid, bucket)] = (r[0], r[1], r[5], r[6])
+                exp[(fid, bucket)] = (r.line_no, r.ts, r.top("b", 10), r.top("a", 10))
     assert got == exp
 
 
@@ -41,10 +41,10 @@ def test_message_books_match_fold(spark, data_dir, small_pieces):
     got = {(r.file_id, r.line_no): (r.ts, r.cts, r.u, r.seq, _levels(r.bids), _levels(r.asks))
            for r in message_books(Replay(lines, files), 200).collect()}
     exp = {}
-    for fid, (status, rows) in _expected(spark, lines, 200).items():
+    for fid, (status, rows) in _expected(lines).items():
         if status == "ok":
             for r in rows:
-                exp[(fid, r[0])] = (r[1], r[2], r[3], r[4], r[5], r[6])
+                exp[(fid, r.line_no)] = (r.ts, r.cts, r.u, r.seq, r.top("b", 200), r.top("a", 200))
     assert got == exp
 
 
@@ -52,7 +52,7 @@ def test_archive_status_matches_fold(spark, data_dir):
     base = f"{data_dir}/odd"
     lines, files = read_table(spark, base, "archive_lines"), read_table(spark, base, "archive_files")
     got = {r.file_id: r.status for r in Replay(lines, files).status.collect()}
-    exp = {fid: st for fid, (st, _) in _expected(spark, lines, 1).items()}
+    exp = {fid: st for fid, (st, _) in _expected(lines).items()}
     listed = {r.file_id for r in files.select("file_id").collect()}
     for fid in listed - set(exp):
         exp[fid] = "empty"
@@ -68,7 +68,7 @@ def test_book_as_of_matches_fold(spark, data_dir):
     days = {r.file_id: r.d for r in files.select("file_id", F.datediff("file_date", F.lit("1970-01-01"))
                                                   .alias("d")).collect()}
     exp = {}
-    for fid, (status, rows) in _expected(spark, lines, 5).items():
+    for fid, (status, rows) in _expected(lines).items():
         if status != "ok":
             continue
         d0 = days[fid] * 86_400_000
@@ -77,5 +77,5 @@ def test_book_as_of_matches_fold(spark, data_dir):
             best = [r for r in rows if r[1] is not None and r[1] <= inst]
             if best:
                 r = max(best, key=lambda x: x[0])
-                exp[(fid, inst)] = (r[0], r[5], r[6])
+                exp[(fid, inst)] = (r.line_no, r.top("b", 5), r.top("a", 5))
     assert got == exp
