@@ -45,7 +45,7 @@ class FragmentBpe:
         split = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.ascii_pieces = re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged, 150_000)
+        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged, 75_000)
 
     def fragments_of(self, piece: str) -> list[str]:
         """``piece`` cut at every forced boundary; the last fragment carries the suffix."""

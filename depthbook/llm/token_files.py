@@ -24,11 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from depthbook.llm.words import WordCache, once_per_worker, tokenizer_json, utf8_texts, word_runs
+from depthbook.llm.words import once_per_worker, tokenizer_json, utf8_texts, word_runs
 from depthbook.session import work_dir
 
 END_ID = 2
 NO_ID = -(1 << 63)
+#: Words that are looked up together.
+TOGETHER = 500_000
+#: Words whose ids a worker keeps from one look-up to the next.
+REMEMBERED = 250_000
 HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<Ic")
 INDEX_SCHEMA = ("doc_id bigint, file string, offset bigint, length bigint, start_in_file bigint, "
                 "n_tokens bigint, ids_crc32 bigint")
@@ -64,17 +68,44 @@ class LibraryEncoder:
 
     def __init__(self, spec: str, wide: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.kind = Tokenizer.from_str(spec), "<u4" if wide else "<u2"
+        self.tokenizer, self.kind = Tokenizer.from_str(spec), np.dtype("<u4" if wide else "<u2")
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = WordCache(lambda word: self.packed([word])[0])
-
-    def packed(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, self.kind).tobytes() for e in found]
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(ids for words in word_runs(text) for ids in map(self.words.__getitem__, words))
+        self.words: dict[bytes, bytes] = {}
+
+    def encoded(self, words: list[bytes]) -> list[bytes]:
+        """Ids of some words, which the library gets as one text; offsets tell them apart."""
+        texts = [word.decode() for word in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        cuts = np.searchsorted(starts, ends).tolist()
+        data, size = np.array(found.ids, self.kind).tobytes(), self.kind.itemsize
+        return [data[a * size:b * size] for a, b in zip([0, *cuts], cuts)]
+
+    def encode_all(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of whole texts. The new words of some megabytes of text are encoded together."""
+        parts: list[list[bytes]] = [[] for _ in texts]
+        runs, size = [], 0
+        for i, text in enumerate(texts):
+            for words in word_runs(text):
+                runs.append((i, words))
+                size += len(words)
+                if size >= TOGETHER:
+                    self._add(runs, parts)
+                    runs, size = [], 0
+        self._add(runs, parts)
+        return [b"".join(p) for p in parts]
+
+    def _add(self, runs: list[tuple[int, list[bytes]]], parts: list[list[bytes]]) -> None:
+        known = self.words
+        new = list({word for _, words in runs for word in words}.difference(known))
+        for at in range(0, len(new), 5_000):
+            known.update(zip(new[at:at + 5_000], self.encoded(new[at:at + 5_000])))
+        for i, words in runs:
+            parts[i].append(b"".join(map(known.__getitem__, words)))
+        for word in new[:max(0, len(known) - REMEMBERED)]:
+            del known[word]
 
 
 def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str = "text",
@@ -92,8 +123,8 @@ def write_token_files(docs: DataFrame, path: str, doc_id: str = "doc_id", text:
     def framed(ids: pa.Array, texts: pa.Array) -> pa.Array:
         encoder = once_per_worker(f"library {wide} {hash(shared.value)}", lambda: LibraryEncoder(shared.value, wide))
         end = np.array([end_id], encoder.kind).tobytes()
-        return pa.array([record(struct.pack("<q", NO_ID if i is None else i) + encoder.encode(t) + end)
-                         for i, t in zip(ids.to_pylist(), utf8_texts(texts))], pa.binary())
+        return pa.array([record(struct.pack("<q", NO_ID if i is None else i) + encoded + end)
+                         for i, encoded in zip(ids.to_pylist(), encoder.encode_all(utf8_texts(texts)))], pa.binary())
 
     ordered = (docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id", "text"))

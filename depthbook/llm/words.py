@@ -33,22 +33,29 @@ def word_runs(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
 class WordCache(dict):
     """Results of ``compute`` by word, kept for the life of a worker.
 
-    Forgets all words when ``limit`` of them are held and never holds very long ones, so
-    memory stays bounded on any number of distinct words.
+    When ``limit`` words are held, they become the old ones and the old ones before them are
+    forgotten, but for those that were used since. So frequent words stay, and memory stays
+    bounded on any number of distinct words. Very long words are never held.
     """
 
-    def __init__(self, compute: Callable, limit: int = 250_000):
+    def __init__(self, compute: Callable, limit: int = 150_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.old = compute, limit, {}
 
     def __missing__(self, word):
-        value = self.compute(word)
+        value = self.old.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) < 64:
-            if len(self) >= self.limit:
-                self.clear()
+            self.make_room()
             self[word] = value
         return value
 
+    def make_room(self) -> None:
+        if len(self) >= self.limit:
+            self.old = dict(self)
+            self.clear()
+
 
 _LOADED: dict[str, object] = {}
 
