@@ -32,7 +32,7 @@ NO_ID = -(1 << 63)
 #: Words that are looked up together.
 TOGETHER = 500_000
 #: Words whose ids a worker keeps from one look-up to the next.
-REMEMBERED = 250_000
+REMEMBERED = 800_000
 HEAD, TAIL = struct.Struct("<QI"), struct.Struct("<Ic")
 INDEX_SCHEMA = ("doc_id bigint, file string, offset bigint, length bigint, start_in_file bigint, "
                 "n_tokens bigint, ids_crc32 bigint")
