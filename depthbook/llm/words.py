@@ -38,7 +38,7 @@ class WordCache(dict):
     bounded on any number of distinct words. Very long words are never held.
     """
 
-    def __init__(self, compute: Callable, limit: int = 150_000):
+    def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit, self.old = compute, limit, {}
 
