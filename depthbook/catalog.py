@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depthbook.jobs.archive_jobs import archive_unpack_job as _unpack_job
 from depthbook.jobs.archive_jobs import flat_conversion_job as _flat_job
 from depthbook.jobs.archive_jobs import message_book_job as _message_job
 from depthbook.jobs.archive_jobs import sampled_book_job as _sampled_job
@@ -20,6 +21,7 @@ from depthbook.jobs.feed_jobs import feed_capture_job as _capture_job
 from depthbook.operators import archive_reports as ar
 from depthbook.operators import book_metrics as bm
 from depthbook.operators import feed as fd
+from depthbook.operators.overlap import feed_archive_overlap
 from depthbook.operators.parse import depth_fields, flat_rows, flatten_depth_strict as _strict, \
     parse_depth_lines as _lenient
 from depthbook.operators.replay import Replay, as_of_books, book_epochs as _epochs, sampled_books
@@ -193,8 +195,29 @@ def top_of_book_changes(spark, base):
     return bm.top_of_book_changes(message_books(Replay(t.archive_lines, t.archive_files), 1))
 
 
+def cross_venue_quotes_job(spark, base):
+    """Best prices over all venues per symbol and minute, to find price differences."""
+    return bm.cross_venue_quotes(bm.best_quotes(_sampled(spark, base, 60_000, 1)), _t(spark, base).archive_files)
+
+
+def book_checksum_series(spark, base, interval: str = "1m", depth: int = 10):
+    """Checksum of every sampled book, to compare two conversions of an archive."""
+    from depthbook.functions.scalars import parse_interval
+    return bm.book_checksums(_sampled(spark, base, parse_interval(interval)[0], depth))
+
+
+def order_flow_minutes(spark, base):
+    from depthbook.operators.replay import message_books
+    t = _t(spark, base)
+    return bm.order_flow_minutes(message_books(Replay(t.archive_lines, t.archive_files), 1))
+
+
 # ---- archive conversion jobs ------------------------------------------------------------------
 
+def archive_unpack_job(spark, base):
+    return _unpack_job(spark, _t(spark, base).archive_zips, work_dir(spark, "unpacked"))
+
+
 def flat_conversion_job(spark, base):
     t = _t(spark, base)
     return _flat_job(spark, t.archive_lines, t.archive_files, work_dir(spark, "flat"))
@@ -287,6 +310,11 @@ def feed_completeness_daily(spark, base):
     return fd.completeness_daily(seq)
 
 
+def feed_vs_archive_overlap(spark, base):
+    """Shared update ids of the live capture and the delivered archives, per archive."""
+    return feed_archive_overlap(archive_unpack_job(spark, base), fd.depth_diffs(_t(spark, base).feed_lines))
+
+
 def dedupe_landed_feed(spark, base):
     return fd.dedupe_report(_t(spark, base).feed_lines)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
-    "pairs", "archive_lines", "archive_files", "feed_lines", "feed_snapshots",
+    "pairs", "archive_lines", "archive_files", "archive_zips", "feed_lines", "feed_snapshots",
     "stored_outputs", "backfill_requests",
 )
 
