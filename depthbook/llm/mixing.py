@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from depthbook.session import materialize
 
 MOST_EPOCHS = 4
-#: Power of a node's tokens that is its weight where none is given; below 1 it lifts small nodes.
+#: Where no weight is given, a node weighs its share of its siblings' tokens to this power; below 1 it lifts small nodes.
 EVENNESS = 0.7
 SEED = 7
 #: Bits of the seeded order that are summed first, so that no window holds a whole leaf.
@@ -40,19 +40,21 @@ def budgets(leaves: DataFrame, levels: list[str], total: float, weights: dict[tu
     """Add ``budget`` to ``leaves``, which has the ``levels`` and ``tokens``.
 
     Siblings share what their parent has in proportion to their weights; each takes what it
-    can use at most. ``weights`` names nodes by level and value.
+    can use at most. ``weights`` names nodes by level and value, as parts of one whole: a node
+    that isn't named weighs its part of the siblings' tokens to the power ``EVENNESS``.
     """
     parents = leaves.agg((F.sum("tokens") * total).alias("budget"))
     for depth, level in enumerate(levels, 1):
         path, above = levels[:depth], levels[:depth - 1]
         given = [F.when(F.col(level) == value, weight) for (name, value), weight in weights.items() if name == level]
-        weight = F.coalesce(*given, F.pow("tokens", F.lit(EVENNESS)))
+        family = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
+        even = F.pow("tokens", F.lit(EVENNESS))
+        weight = F.coalesce(*given, even / F.sum(even).over(family))
         nodes = (leaves.groupBy(*path).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
                  .withColumn("most", F.col("tokens") * MOST_EPOCHS).withColumn("weight", weight))
         nodes = nodes.join(parents, above) if above else nodes.crossJoin(F.broadcast(parents))
         # In order of how soon they are used up: the share per weight that each node would see if all
         # before it were used up peaks where the first node has enough, and is everyone's share from there.
-        family = Window.partitionBy(*above) if above else Window.partitionBy(F.lit(0))
         before = family.orderBy(F.col("most") / F.col("weight"), level).rowsBetween(Window.unboundedPreceding, -1)
         left = F.col("budget") - F.coalesce(F.sum("most").over(before), F.lit(0.0))
         rest = F.sum("weight").over(family) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))

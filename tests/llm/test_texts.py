@@ -163,6 +163,17 @@ def test_mix_shares_shortages_among_siblings_first(spark):
     assert read == {"small": 400, "large": 600, "only": 1000}
 
 
+def test_languages_without_a_weight_share_with_the_named_ones(spark):
+    langs = {"en": 300, "de": 50, "fr": 50, None: 150, "nl": 50}
+    rows = [(f"{lang}{i}", "word " * 100, lang, "s") for lang, n in langs.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+    mix = mixing.mixed(docs, mixing.document_levels(), mixing.LANGUAGE_WEIGHTS)
+    read = {r["lang"]: r["n"] for r in mix.groupBy("levels.lang").agg(F.sum("n_tokens").alias("n")).collect()}
+    even = {lang: n ** mixing.EVENNESS for lang, n in langs.items()}
+    weights = {"en": 0.55, "de": 0.15, "fr": 0.15, "(none)": even[None] / sum(even.values()), "nl": even["nl"] / sum(even.values())}
+    assert {lang: pytest.approx(60_000 * w / sum(weights.values()), abs=100) for lang, w in weights.items()} == read
+
+
 def test_mix_of_odd_documents(odd):
     rows = mixing.mixed(odd, mixing.document_levels()).select("doc.doc_id", "epoch").collect()
     assert {r["doc_id"] for r in rows} <= {3, 4, 5, 6, 7, 8, 9} and len(rows) == len(set(rows))
