@@ -4,12 +4,16 @@ A page is cut into a flat list of text blocks. A decision tree looks at each blo
 number of words and link density, at those of the blocks before and after it, and at the
 kind of element around it, and tells text from page furniture. It is grown here from the
 small labelled table below.
+
+Tags and names such as ``form`` or ``with-sidebar`` mark furniture, but can also stand on a
+wrapper around the whole page. So marks that hold most of a page's words don't count there.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -31,7 +35,11 @@ cookies footer form header login menu modal nav navbar navigation newsletter not
 share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split())
 COMMENT_NAMES = set("comment comments discussion disqus replies respond responses".split())
 
-MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+#: Fewer words than this are no reason to take furniture for text.
+LEAST_WORDS = 25
+
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
+                    rf"|<({UNSEEN})(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
                     r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
@@ -54,6 +62,12 @@ LABELLED = """
   6 0.0  40 0.0  70 0.0  1 1  0
  90 0.0  30 0.0  10 0.0  1 1  0
   3 0.3  25 0.0  20 0.0  1 1  0
+120 0.0   6 0.0  40 0.0  1 0  1
+150 0.0 130 0.0  60 0.0  1 0  1
+130 0.1   2 1.0   5 1.0  1 0  1
+140 0.0  50 0.0  70 0.0  1 1  1
+130 0.7   2 1.0   5 1.0  1 0  0
+150 1.0  60 0.0   9 0.0  1 0  0
   8 0.0  10 0.0  60 0.0  0 1  1
   1 0.0   9 0.0  45 0.0  0 1  1
  50 0.0  40 0.0   0 0.0  0 1  1
@@ -125,7 +139,8 @@ def is_text(features: tuple[float, ...]) -> bool:
 @dataclass
 class Element:
     tag: str
-    furniture: bool = False
+    #: Tag and names of each element around it, or its own, that mark furniture.
+    marks: frozenset = frozenset()
     comments: bool = False
     article: bool = False
 
@@ -146,9 +161,10 @@ def opened(tag: str, attributes: str, outer: Element) -> Element:
     names = {part for value in NAMED.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())}
     comments = outer.comments or bool(names & COMMENT_NAMES) and tag not in ("body", "html")
     if tag in ("article", "main"):
-        return Element(tag, comments, comments, True)
+        return Element(tag, frozenset(), comments, True)
     own = tag in FURNITURE or tag == "header" and not outer.article or bool(names & FURNITURE_NAMES) or bool(HIDDEN.search(attributes))
-    return Element(tag, outer.furniture or comments or own and tag not in ("body", "html"), comments, outer.article)
+    marks = outer.marks | {(tag, frozenset(names))} if own and tag not in ("body", "html") else outer.marks
+    return Element(tag, marks, comments, outer.article)
 
 
 def blocks_of(page: str) -> list[Block]:
@@ -176,18 +192,40 @@ def blocks_of(page: str) -> list[Block]:
             if tag in BLOCKS and (depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag in BLOCKS), 0)) and stack[depth].tag == "p":
                 del stack[depth:]
             stack.append(opened(tag, m[4], stack[-1]))
-        if tag in BLOCKS or blocks[-1].inside.furniture != stack[-1].furniture:
+        inside = blocks[-1].inside
+        if tag in BLOCKS or (inside.marks, inside.comments) != (stack[-1].marks, stack[-1].comments):
             blocks.append(Block(stack[-1]))
     add(page[at:])
     return [b for b in blocks if "".join(b.pieces).strip()]
 
 
+def furniture_marks(blocks: list[Block], sizes: list[tuple[int, float]]) -> set:
+    """The marks that name furniture on this page.
+
+    While marked blocks hold most of the words outside links and comments, the mark with most of
+    them is dropped: it stands on a wrapper of the text.
+    """
+    own = [(b.inside.marks, words * (1 - linked)) for b, (words, linked) in zip(blocks, sizes) if not b.inside.comments]
+    marks, total = set().union(*(m for m, _ in own)), sum(words for _, words in own)
+    while 2 * sum(words for m, words in own if m & marks) > total:
+        held = Counter()
+        for m, words in own:
+            held.update(dict.fromkeys(m & marks, words))
+        mark, most = held.most_common(1)[0]
+        if most < LEAST_WORDS:
+            break
+        marks.remove(mark)
+    return marks
+
+
 def main_text(page: str) -> str:
     """Text blocks joined by line feeds, white space inside a block as single spaces."""
     blocks = blocks_of(page)
     sizes = [(0, 0.0), *(b.measures() for b in blocks), (0, 0.0)]
+    marks = furniture_marks(blocks, sizes[1:-1])
     return "\n".join(" ".join("".join(b.pieces).split()) for i, b in enumerate(blocks, 1)
-                     if is_text((*sizes[i], *sizes[i - 1], *sizes[i + 1], b.inside.furniture, b.inside.article)))
+                     if not b.inside.comments
+                     and is_text((*sizes[i], *sizes[i - 1], *sizes[i + 1], bool(b.inside.marks & marks), b.inside.article)))
 
 
 def page_text(page: Column | str) -> Column:

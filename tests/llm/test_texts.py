@@ -189,3 +189,26 @@ def test_page_text_leaves_out_furniture(spark):
     texts = [r[0] for r in spark.createDataFrame([(page,), (None,), ("",), ("<p>",)], "html string").select(page_text.page_text("html")).collect()]
     clean = lambda t: " ".join(t.replace("&amp;", "&").split())
     assert texts == ["\n".join(["Title", clean(story), "Short.", clean(more)]), "", "", ""]
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content with-sidebar'", "form action=/", "div", "div id=search-page", "header"])
+def test_page_text_inside_a_wrapper_of_the_whole_page(wrapper):
+    story, more = " ".join(["told"] * 40), " ".join(["more"] * 30)
+    page = f"""<body><{wrapper}><ul class=nav><li><a href=/>Home</a><li><a href=/n>News</a></ul><h1>A title of a page</h1><p>{story}</p>
+      <p>A short one of seven words here.</p><p>{more}</p><div class=sidebar><p>Read what others read, each week.</p></div></{wrapper.split()[0]}>
+      <footer>&copy; us</footer>"""
+    assert page_text.main_text(page).split("\n") == ["A title of a page", story, "A short one of seven words here.", more]
+
+
+def test_page_text_in_many_marked_parts():
+    parts = [" ".join([f"word{i}"] * 30) for i in range(10)]
+    page = "".join(f"<div class='search-result' id=r{i}><p>{part}</p></div>" for i, part in enumerate(parts))
+    assert page_text.main_text(page).split("\n") == parts
+    long = " ".join(["long"] * 150)
+    assert long in page_text.main_text(f"<p>{' '.join(['plain'] * 400)}</p><div class='no-sidebar'><p>{long}</p></div>")
+
+
+@pytest.mark.parametrize("icon", ["<svg/>", "<svg class='a>b' />", "<svg-icon name=x></svg-icon>", "<svg><title>no</title></svg>", "<button-row>"])
+def test_page_text_goes_on_after_an_icon(icon):
+    story = " ".join(["told"] * 40)
+    assert page_text.main_text(f"<article><p>{icon}{story}</p><p>{story}</p></article>") == f"{story}\n{story}"
