@@ -16,8 +16,7 @@ from depthbook.session import materialize
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules or come from a source that mostly does."""
-    kept = host_rules.judged_documents(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return host_rules.good_documents(docs)
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +27,7 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id; null ids come last."""
     return simhash.without_near_duplicates(docs)
 
 

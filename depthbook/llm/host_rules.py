@@ -93,6 +93,16 @@ def host_rates(docs: DataFrame) -> DataFrame:
         "host", ((F.col("failed") + F.col("mean") * F.col("weight")) / (F.col("n") + F.col("weight"))).alias("failing"))
 
 
+def _judged(docs: DataFrame, carried: Column, text: str, host: str, most_failing: float) -> DataFrame:
+    """``carried``, the measures, ``base_failed`` and ``kept`` of every row of ``docs``."""
+    found = docs.select(carried, F.col(host).alias("host"), measures(text).alias("m"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    judged = materialize(found.select("*", "m.*").drop("m").withColumn("base_failed", failed), "text-measures")
+    rejected = host_rates(judged).where(F.col("failing") > most_failing).select("host", F.lit(True).alias("host_failed"))
+    kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
+    return judged.join(rejected, "host", "left").withColumn("kept", kept).drop("host", "host_failed")
+
+
 def judged_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                      most_failing: float = MOST_FAILING) -> DataFrame:
     """Measures and verdict of every document.
@@ -102,12 +112,12 @@ def judged_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     text counts as empty and fails; a null host has no verdict. Repeated rows are judged
     each. Other columns are ignored, and an empty table gives an empty result.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), measures(text).alias("m"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    judged = materialize(found.select("doc_id", "host", "m.*").withColumn("base_failed", failed), "text-measures")
-    verdicts = host_rates(judged).select("host", (F.col("failing") > most_failing).alias("host_failed"))
-    kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
-    return judged.join(verdicts, "host", "left").select("doc_id", *MEASURES, "base_failed", kept.alias("kept"))
+    return _judged(docs, F.col(doc_id).alias("doc_id"), text, host, most_failing)
+
+
+def good_documents(docs: DataFrame, text: str = "text", host: str = "source", most_failing: float = MOST_FAILING) -> DataFrame:
+    """The rows of ``docs`` that are kept. Each is judged by itself, so ids may repeat or be null."""
+    return _judged(docs, F.struct("*").alias("doc"), text, host, most_failing).where("kept").select("doc.*")
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,6 +137,16 @@ def _blanked(bits: tuple[int, ...]) -> int:
     return -1 - sum(_top_bits(bit, bit + 1) for bit in bits)
 
 
+def _first_ids(printed: DataFrame, max_distance: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the smallest ``doc_id`` of its group, from rows of ``doc_id`` and ``fingerprint``."""
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-ids")
+    components = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_distance))
+    grouped = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return materialize(grouped.join(smallest, "component").select("fingerprint", "component_id"), "component-ids")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
@@ -149,24 +159,21 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     printed = materialize(docs.select(F.col(doc_id).alias("doc_id"),
                                       fingerprint(text, shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-ids")
-    components = connected_components(similar_fingerprints(distinct.select("fingerprint"), max_distance))
-    grouped = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    ids = materialize(grouped.join(smallest, "component").select("fingerprint", "component_id"), "component-ids")
-    return printed.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return printed.join(_first_ids(printed, max_distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                             shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose id names their group: one document of each group stays.
+    """One row of ``docs`` for each group: the one with the smallest id.
 
-    Where ``doc_id`` repeats, all rows with the kept id stay.
+    Null ids come last, and among rows that share the smallest id any one stays.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance)
-    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs[doc_id] == kept["kept_id"], "left_semi")
+    numbered = materialize(docs.select(F.struct("*").alias("doc"), fingerprint(text, shingle_words).alias("fingerprint"),
+                                       F.monotonically_increasing_id().alias("row")), "fingerprinted-rows")
+    key = F.struct(F.col("doc")[doc_id].isNull().alias("unnamed"), F.col("doc")[doc_id].alias("id"), "row")
+    firsts = _first_ids(numbered.select(key.alias("doc_id"), "fingerprint"), max_distance)
+    kept = firsts.select("component_id.row").distinct()
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

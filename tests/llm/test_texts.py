@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from depthbook.llm import bpe, host_rules, mixing, page_text, quality, simhash, token_files, toxicity
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_words string, score string"
@@ -123,6 +124,18 @@ def test_a_bad_host_takes_its_good_documents_along(spark):
     assert not kept[100]["base_failed"] and not kept[100]["kept"]
 
 
+def test_rows_without_an_id_of_their_own_are_judged_and_kept_once(spark):
+    fine, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(None, fine), (None, "short"), (1, other), (1, other), (1, "short"), (2, other)]
+    docs = spark.createDataFrame([(i, t, f"s{n}", n) for n, (i, t) in enumerate(rows)], "doc_id bigint, text string, source string, host int")
+    good = corpus_pipeline.keep_good_texts(spark, docs, "")
+    assert good.columns == docs.columns
+    assert sorted(r["host"] for r in good.collect()) == [0, 2, 3, 5]
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"] or 0) for r in left.collect()) == [(fine, 0), (other, 1), ("short", 1)]
+
+
 def labelled_texts(spark, spoil, label):
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(300)]
