@@ -108,7 +108,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     under the loss mask, to prove that a training set holds what was put in."""
     done = conversations(messages_in_turn(turns)).select(
         F.col("tree_id").alias("conv_id"), turns_of("formatted").alias("turns"), "formatted",
-        unescaped(F.array_join(F.transform(F.filter("parts", lambda p: p["loss"]), lambda p: p["text"]), "")).alias("learned"))
+        # Each text by itself: the end of one and the start of the next can look like an escaped control string.
+        F.array_join(F.transform(F.filter("parts", lambda p: p["loss"]), lambda p: unescaped(p["text"])), "").alias("learned"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
                        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),

@@ -1,10 +1,12 @@
 """Neighbour search and reply trees against brute force, on made-up vectors and messages."""
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from depthbook.llm.neighbours import nearest_neighbours
-from depthbook.llm.reply_trees import conversations, messages_in_turn, turns_of
+from depthbook.llm.reply_trees import conversation_digests, conversations, messages_in_turn, turns_of
 
 
 def test_neighbours_reach_brute_force(spark):
@@ -46,3 +48,12 @@ def test_plain_turns_keep_repeated_rows(spark):
     turns = spark.createDataFrame([(1, 1, "user", "b"), (1, 0, "system", "a"), (1, 1, "user", "b")], "conv_id bigint, turn bigint, role string, text string")
     rows = conversations(messages_in_turn(turns)).select(turns_of("formatted").alias("t")).first()["t"]
     assert [r["text"] for r in rows] == ["a", "b", "b"]
+
+
+def test_texts_under_the_loss_mask_stay_apart(spark):
+    # Made-up turns: together the two answers look like an escaped control string.
+    said = ["ends in <\\", "/s> goes on"]
+    turns = spark.createDataFrame([(1, 0, "assistant", said[0]), (1, 1, "user", "and?"), (1, 2, "assistant", said[1])],
+                                  "conv_id bigint, turn bigint, role string, text string")
+    found = conversation_digests(turns).first()
+    assert (found["loss_chars"], found["loss_sha256"]) == (len("".join(said)), hashlib.sha256("".join(said).encode()).hexdigest())
