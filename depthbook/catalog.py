@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from depthbook.jobs.archive_jobs import archive_unpack_job as _unpack_job
 from depthbook.jobs.archive_jobs import flat_conversion_job as _flat_job
 from depthbook.jobs.archive_jobs import message_book_job as _message_job
+from depthbook.jobs.archive_jobs import resume_conversion_job as _resume_job
 from depthbook.jobs.archive_jobs import sampled_book_job as _sampled_job
 from depthbook.jobs.backfill_jobs import backfill_job as _backfill_job
 from depthbook.jobs.backfill_jobs import scheduled_window_job as _scheduled_job
+from depthbook.jobs.capture_jobs import capture_repair_job as _repair_job
+from depthbook.jobs.capture_jobs import live_book_job as _live_book_job
+from depthbook.jobs.feed_jobs import capture_day_files as _day_files
+from depthbook.jobs.feed_jobs import capture_progress
 from depthbook.jobs.feed_jobs import feed_capture_job as _capture_job
 from depthbook.operators import archive_reports as ar
 from depthbook.operators import book_metrics as bm
@@ -234,6 +239,12 @@ def message_book_job(spark, base, depth: int = 200):
     return _message_job(spark, t.archive_lines, t.archive_files, work_dir(spark, "message-books"), depth)
 
 
+def resume_conversion_job(spark, base, interval: str = "1m", depth: int = 10):
+    """Convert the archives whose books aren't stored yet; one row per archive with its outcome."""
+    t = _t(spark, base)
+    return _resume_job(spark, t.archive_lines, t.archive_files, t.stored_outputs, work_dir(spark, "resumed-books"), interval, depth)
+
+
 def write_book(spark, base):
     """Write the default sampled books and return rows per written partition."""
     rows = _sampled(spark, base, 60_000, 10).withColumnRenamed("file_date", "date") \
@@ -337,6 +348,30 @@ def feed_capture_job(spark, base):
     return _capture_job(spark, t.feed_lines, t.feed_snapshots, t.pairs, work_dir(spark, "capture"))
 
 
+def backlog_capture_job(spark, base, batch_rows: int = 1000):
+    """Capture the whole feed in batches of ``batch_rows``; returns what each batch took in and kept."""
+    t, path = _t(spark, base), work_dir(spark, "capture")
+    _capture_job(spark, t.feed_lines, t.feed_snapshots, t.pairs, path, batch_rows)
+    return capture_progress(spark, path)
+
+
+def capture_day_files(spark, base):
+    """Files and rows of each symbol's day in a fresh capture table, and whether the day is closed."""
+    t, path = _t(spark, base), work_dir(spark, "capture")
+    _capture_job(spark, t.feed_lines, t.feed_snapshots, t.pairs, path)
+    return _day_files(spark, path)
+
+
+def live_book_job(spark, base, interval: str = "1m", depth: int = 20):
+    """Order books rebuilt from the live capture, per connection and symbol at one-minute samples."""
+    return _live_book_job(spark, feed_capture_job(spark, base), work_dir(spark, "live-books"), interval, depth)
+
+
+def capture_repair_job(spark, base):
+    """The live capture's updates, with those that it missed filled from the delivered archives."""
+    return _repair_job(spark, feed_capture_job(spark, base), archive_unpack_job(spark, base), work_dir(spark, "updates"))
+
+
 # ---- planning and storage -----------------------------------------------------------------
 
 def validate_requests(spark, base):

@@ -50,12 +50,15 @@ def positions(df: DataFrame, keys: list[str], order: str, out: str) -> DataFrame
 
 
 def with_previous(df: DataFrame, keys: list[str], pos: str, cols: list[str],
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", earlier: DataFrame | None = None) -> DataFrame:
     """Attach the given columns of the row at position ``pos - 1`` of the same group.
 
     An equi-join on (keys, position) replaces ``lag`` so no group has to be held
-    by one task; the first row of a group gets NULLs.
+    by one task; the first row of a group gets NULLs. ``earlier`` may have rows that
+    came before position 1, with the same columns.
     """
-    prev = df.select(*keys, (F.col(pos) + F.lit(1)).alias(pos),
-                     *[F.col(c).alias(prefix + c) for c in cols])
+    rows = df.select(*keys, pos, *cols)
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    prev = rows.select(*keys, (F.col(pos) + F.lit(1)).alias(pos), *[F.col(c).alias(prefix + c) for c in cols])
     return df.join(prev, [*keys, pos], "left")

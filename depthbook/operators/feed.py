@@ -75,8 +75,8 @@ def parse_feed(feed_lines: DataFrame) -> DataFrame:
     return dedupe_lines(env).select("recv_seq", "conn_id", "symbol", *FEED_COLUMNS)
 
 
-def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Snapshot bodies with an integer ``lastUpdateId`` -> capture rows; error bodies dropped."""
+def snapshot_fields(snapshots: DataFrame) -> DataFrame:
+    """Every fetched body with ``is_snapshot`` (an object with an integer ``lastUpdateId``) and capture columns."""
     body = with_parsed_json(snapshots, "body")
     v = F.col("__v")
     snap_id = integer_field(v, "$.lastUpdateId")
@@ -87,7 +87,12 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("first_id"), F.lit(None).cast("bigint").alias("final_id"),
         F.lit(None).cast("bigint").alias("prev_final_id"),
         _pairs(v, "$.bids").alias("bids"), _pairs(v, "$.asks").alias("asks"),
-    ).where(F.col("snap_id").isNotNull() & v.isNotNull() & F.col("body").rlike(r"^\s*\{"))
+        F.coalesce(snap_id.isNotNull() & F.col("body").rlike(r"^\s*\{"), F.lit(False)).alias("is_snapshot"))
+
+
+def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Snapshot bodies with an integer ``lastUpdateId`` -> capture rows; error bodies dropped."""
+    return snapshot_fields(snapshots).where("is_snapshot").drop("is_snapshot")
 
 
 def depth_diffs(feed_lines: DataFrame) -> DataFrame:
@@ -109,48 +114,101 @@ def interleave_feed(feed_lines: DataFrame, snapshots: DataFrame) -> DataFrame:
                        "final_id", "prev_final_id")
 
 
-def sequence(snaps: DataFrame, diffs: DataFrame, staged: bool = True) -> DataFrame:
-    """Classify every diff: accepted, no_snapshot, stale, gate, gap or after_gap.
+KEYS = ["conn_id", "symbol"]
+EPOCH = [*KEYS, "epoch"]
+#: Where the sequencing of each connection and symbol stands after some of its rows: the number of
+#: snapshots, the latest one's id, the last accepted diff (null while the gate is shut), whether a
+#: gap has ended the epoch, and the latest arrival position.
+STATE_SCHEMA = ("conn_id bigint, symbol string, epoch bigint, gov_snap_id bigint, last_final_id bigint, "
+                "broken boolean, last_seq bigint")
+#: Before every arrival position: stands for gates and gaps of rows that were sequenced earlier.
+_BEFORE = -(1 << 63)
 
-    Output: diff columns plus ``epoch``, ``gov_snap_id`` and ``outcome``. With
-    ``staged`` the epoch-numbered events and the result are written below the
-    checkpoint folder, so the several per-epoch steps read them instead of
-    re-parsing the feed.
-    """
+
+def numbered_events(snaps: DataFrame, diffs: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """Snapshots and diffs in one table with their ``epoch``; rows not behind ``state`` are left out."""
     cols = ["recv_seq", "conn_id", "symbol", *FEED_COLUMNS]
     both = (snaps.select(*cols, F.lit(True).alias("is_snapshot"))
             .unionByName(diffs.select(*cols, F.lit(False).alias("is_snapshot"))))
-    both = running_count(both, ["conn_id", "symbol"], "recv_seq", F.col("is_snapshot"), "epoch")
-    if staged:
-        both = materialize(both, "feed-epochs")
-    keys = ["conn_id", "symbol", "epoch"]
-    gov = both.where("is_snapshot").select(*keys, F.col("snap_id").alias("gov_snap_id"))
-    d = both.where(~F.col("is_snapshot")).drop("is_snapshot", "snap_id").join(gov, keys, "left")
+    if state is None:
+        return running_count(both, KEYS, "recv_seq", F.col("is_snapshot"), "epoch")
+    known = state.select(*KEYS, F.col("epoch").alias("epochs_before"), "last_seq")
+    both = both.join(known, KEYS, "left").where(F.col("last_seq").isNull() | (F.col("recv_seq") > F.col("last_seq")))
+    both = running_count(both, KEYS, "recv_seq", F.col("is_snapshot"), "epoch")
+    return (both.withColumn("epoch", F.col("epoch") + F.coalesce("epochs_before", F.lit(0)))
+            .drop("epochs_before", "last_seq"))
+
+
+def outcomes(both: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The diffs of ``numbered_events`` with their ``outcome``; see ``sequence``."""
+    gov = both.where("is_snapshot").select(*EPOCH, F.col("snap_id").alias("gov_snap_id"))
+    if state is not None:
+        gov = gov.unionAll(state.where("epoch > 0").select(*EPOCH, "gov_snap_id"))
+    d = both.where(~F.col("is_snapshot")).drop("is_snapshot", "snap_id").join(gov, EPOCH, "left")
     ids_known = (F.col("first_id").isNotNull() & F.col("final_id").isNotNull()
                  & F.col("prev_final_id").isNotNull() & F.col("gov_snap_id").isNotNull())
     d = d.withColumn("stale", (F.col("epoch") >= 1) & ~F.coalesce(
         ids_known & (F.col("final_id") > F.col("gov_snap_id")), F.lit(False)))
     live = d.where((F.col("epoch") >= 1) & ~F.col("stale"))
     opens = (F.col("first_id") <= F.col("gov_snap_id")) & (F.col("gov_snap_id") <= F.col("final_id"))
-    gates = live.where(opens).groupBy(*keys).agg(F.min("recv_seq").alias("gate_seq"))
-    cand = live.join(gates, keys).where(F.col("recv_seq") >= F.col("gate_seq"))
-    cand = positions(cand.select(*keys, "recv_seq", "final_id", "prev_final_id", "first_id"),
-                     keys, "recv_seq", "cpos")
-    cand = with_previous(cand, keys, "cpos", ["final_id"], prefix="last_")
-    gaps = (cand.where(F.col("prev_final_id") != F.col("last_final_id"))
-            .groupBy(*keys).agg(F.min(F.struct("recv_seq", "last_final_id", "first_id")).alias("g"))
-            .select(*keys, F.col("g.recv_seq").alias("gap_seq"),
-                    (F.col("g.last_final_id") + 1).alias("gap_expected_id"),
+    gates = live.where(opens).select(*EPOCH, "recv_seq")
+    if state is not None:
+        gates = gates.unionAll(state.where("last_final_id is not null").select(*EPOCH, F.lit(_BEFORE)))
+    gates = gates.groupBy(*EPOCH).agg(F.min("recv_seq").alias("gate_seq"))
+    cand = live.join(gates, EPOCH).where(F.col("recv_seq") >= F.col("gate_seq"))
+    cand = positions(cand.select(*EPOCH, "recv_seq", "final_id", "prev_final_id", "first_id"), EPOCH, "recv_seq", "cpos")
+    earlier = None if state is None else state.where("last_final_id is not null").select(
+        *EPOCH, F.lit(0).cast("bigint").alias("cpos"), F.col("last_final_id").alias("final_id"))
+    cand = with_previous(cand, EPOCH, "cpos", ["final_id"], prefix="last_", earlier=earlier)
+    gaps = cand.where(F.col("prev_final_id") != F.col("last_final_id")).select(*EPOCH, "recv_seq", "last_final_id", "first_id")
+    if state is not None:
+        nothing = F.lit(None).cast("bigint")
+        gaps = gaps.unionAll(state.where("broken").select(*EPOCH, F.lit(_BEFORE), nothing, nothing))
+    gaps = (gaps.groupBy(*EPOCH).agg(F.min(F.struct("recv_seq", "last_final_id", "first_id")).alias("g"))
+            .select(*EPOCH, F.col("g.recv_seq").alias("gap_seq"), (F.col("g.last_final_id") + 1).alias("gap_expected_id"),
                     F.col("g.first_id").alias("gap_actual_id")))
-    d = d.join(gates, keys, "left").join(gaps, keys, "left")
+    d = d.join(gates, EPOCH, "left").join(gaps, EPOCH, "left")
     outcome = (F.when(F.col("epoch") == 0, F.lit("no_snapshot"))
                 .when(F.col("stale"), F.lit("stale"))
                 .when(F.col("gate_seq").isNull() | (F.col("recv_seq") < F.col("gate_seq")), F.lit("gate"))
                 .when(F.col("recv_seq") == F.col("gap_seq"), F.lit("gap"))
                 .when(F.col("recv_seq") > F.col("gap_seq"), F.lit("after_gap"))
                 .otherwise(F.lit("accepted")))
-    d = d.withColumn("outcome", outcome)
-    return materialize(d, "feed-sequenced") if staged else d
+    return d.withColumn("outcome", outcome)
+
+
+def state_after(both: DataFrame, seq: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` moved on by the rows of ``both`` and their outcomes ``seq``.
+
+    What a row does to the state is a value that can be combined in any order, so the rows of one
+    symbol need not come together.
+    """
+    snapshots = both.where("is_snapshot").select(
+        *EPOCH, F.col("snap_id").alias("gov_snap_id"), F.lit(None).cast("bigint").alias("last_final_id"),
+        F.lit(False).alias("broken"), F.col("recv_seq").alias("last_seq"))
+    accepted = F.when(F.col("outcome") == "accepted", F.col("final_id"))
+    diffs = seq.select(*EPOCH, "gov_snap_id", accepted.alias("last_final_id"),
+                       F.col("outcome").isin("gap", "after_gap").alias("broken"), F.col("recv_seq").alias("last_seq"))
+    epochs = (state.select(*diffs.columns).unionAll(snapshots).unionAll(diffs).groupBy(*EPOCH)
+              .agg(F.max("gov_snap_id").alias("gov_snap_id"),
+                   F.max_by("last_final_id", F.when(F.col("last_final_id").isNotNull(), F.col("last_seq"))).alias("last_final_id"),
+                   F.bool_or("broken").alias("broken"), F.max("last_seq").alias("last_seq")))
+    latest = epochs.groupBy(*KEYS).agg(F.max(F.struct("epoch", "gov_snap_id", "last_final_id", "broken", "last_seq")).alias("s"))
+    return latest.select(*KEYS, "s.*")
+
+
+def sequence(snaps: DataFrame, diffs: DataFrame, staged: bool = True) -> DataFrame:
+    """Classify every diff: accepted, no_snapshot, stale, gate, gap or after_gap.
+
+    Output: diff columns plus ``epoch``, ``gov_snap_id`` and ``outcome``. With
+    ``staged`` the epoch-numbered events and the result are written below the
+    checkpoint folder, so the several per-epoch steps read them instead of
+    re-parsing the feed.
+    """
+    both = numbered_events(snaps, diffs)
+    if not staged:
+        return outcomes(both)
+    return materialize(outcomes(materialize(both, "feed-epochs")), "feed-sequenced")
 
 
 def sequence_feed(feed_lines: DataFrame, snapshots: DataFrame) -> DataFrame:

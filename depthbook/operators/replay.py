@@ -19,7 +19,7 @@ to individual samples inside a block, so no archive is ever held by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import positions, running_count
@@ -31,6 +31,8 @@ BLOCK_CONF = "depthbook.replay.blockSamples"
 DEFAULT_BLOCK_SAMPLES = 256
 LEVEL = "struct<price:string,qty:string>"
 BOOK_SIDE = f"array<{LEVEL}>"
+#: Each nested range of samples is so many times as long as the next smaller one.
+RANGE_STEP = 4
 
 
 def block_samples(df: DataFrame) -> int:
@@ -109,6 +111,21 @@ class Replay:
         ok = self.status.where(F.col("status") == "ok").select("file_id")
         self.ok_headers = (self.headers.where(F.col("epoch") >= 1).join(ok, "file_id", "left_semi"))
 
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> Replay:
+        """A replay of sound messages from another source than archives.
+
+        ``messages`` has ``file_id`` (of any type: what shares one is one book), ``line_no`` (their
+        order), ``ts``, ``type``, ``b`` and ``a``; further columns are kept in ``headers``.
+        """
+        rp = cls.__new__(cls)
+        rp.staged = True
+        rp.fields = materialize(messages.withColumn("is_object", F.lit(True)), "messages")
+        headers = rp.fields.drop("b", "a", "is_object").withColumn("is_snapshot", F.col("type") == "snapshot")
+        rp.headers = materialize(running_count(headers, ["file_id"], "line_no", F.col("is_snapshot"), "epoch"), "message-headers")
+        rp.ok_headers = rp.headers.where(F.col("epoch") >= 1)
+        return rp
+
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, name) if self.staged else df
 
@@ -210,9 +227,15 @@ class Replay:
               .withColumn("hi", F.coalesce("next_si", "epoch_end"))
               .where(F.col("hi") > F.col("si"))
               .select(*keys, "depth", "side", "price", "qty", "born", F.col("si").alias("lo"), "hi"))
+        key = F.when(F.col("side") == "bid", -sort_price("price")).otherwise(sort_price("price"))
+        if depth == 1:
+            tops = best_levels(sp.withColumn("k", key), hdr.where("is_sample").select(*keys, "line_no", "si"))
+            return tops.select("file_id", "line_no", *[
+                F.when(F.col(side).isNull(), F.array().cast(BOOK_SIDE)).otherwise(F.array(F.struct(
+                    F.col(f"{side}.price").alias("price"), F.col(f"{side}.qty").alias("qty")))).alias(f"{side}s")
+                for side in ("bid", "ask")])
         blocks = sp.withColumn("blk", F.explode(F.sequence(
             F.floor(F.col("lo") / bsz), F.floor((F.col("hi") - 1) / bsz))))
-        key = F.when(F.col("side") == "bid", -sort_price("price")).otherwise(sort_price("price"))
         # A span live at every sample of its block that is not among the block's
         # `depth` best such spans is outranked at each of those samples by spans that
         # are live there too, so it is never listed: drop it before expanding.
@@ -246,6 +269,60 @@ class Replay:
                         F.coalesce("asks", empty).alias("asks")))
 
 
+def _whole_numbers(start: Column, end: Column) -> Column:
+    """``start`` up to but not including ``end``; empty if there are none."""
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def nested_ranges(lo: str, hi: str) -> Column:
+    """The range ``lo`` up to but not including ``hi`` as few aligned ranges: an array of ``size``
+    (a power of ``RANGE_STEP``) and ``place`` (start divided by size).
+
+    At most 2 * (RANGE_STEP - 1) ranges of each size are needed, however long the whole is.
+    """
+    def of_size(level: Column) -> Column:
+        size = F.pow(F.lit(float(RANGE_STEP)), level).cast("bigint")
+        first, end = F.ceil(F.col(lo) / size), F.floor(F.col(hi) / size)
+        # What larger ranges cover is left out.
+        first_larger, end_larger = F.ceil(F.col(lo) / (size * RANGE_STEP)), F.floor(F.col(hi) / (size * RANGE_STEP))
+        covered = first_larger < end_larger
+        places = F.concat(_whole_numbers(first, F.when(covered, first_larger * RANGE_STEP).otherwise(end)),
+                          _whole_numbers(F.when(covered, end_larger * RANGE_STEP).otherwise(end), end))
+        return F.transform(places, lambda place: F.struct(size.alias("size"), place.alias("place")))
+
+    levels = F.floor(F.log(float(RANGE_STEP), (F.col(hi) - F.col(lo)).cast("double")) + 1e-9)
+    return F.flatten(F.transform(F.sequence(F.lit(0).cast("bigint"), levels), of_size))
+
+
+def best_levels(spans: DataFrame, samples: DataFrame) -> DataFrame:
+    """The best level of each side at every sample, without listing any whole book.
+
+    ``spans`` are live at the samples ``lo`` up to but not including ``hi``, and rank by ``k`` and
+    ``born``. Each is cut into nested ranges; a range keeps its best span, and a sample looks
+    only at the few ranges that hold it. Adds ``bid`` and ``ask``, null where a side is empty.
+    """
+    level = F.struct("k", "born", "price", "qty")
+    ranges = (spans.select("file_id", "side", level.alias("level"), F.explode(nested_ranges("lo", "hi")).alias("r"))
+              .groupBy("file_id", "r.size", "r.place")
+              .agg(*[F.min(F.when(F.col("side") == side, F.col("level"))).alias(side) for side in ("bid", "ask")]))
+    sizes = spans.groupBy("file_id").agg(F.max(F.floor(F.log(float(RANGE_STEP), F.col("hi").cast("double")) + 1e-9)).alias("largest"))
+    looks = (samples.join(sizes, "file_id")
+             .select("file_id", "line_no", "si", F.explode(F.sequence(F.lit(0).cast("bigint"), "largest")).alias("level"))
+             .withColumn("size", F.pow(F.lit(float(RANGE_STEP)), F.col("level")).cast("bigint"))
+             .withColumn("place", F.floor(F.col("si") / F.col("size"))))
+    best = (looks.join(ranges, ["file_id", "size", "place"]).groupBy("file_id", "line_no")
+            .agg(F.min("bid").alias("bid"), F.min("ask").alias("ask")))
+    return samples.select("file_id", "line_no").join(best, ["file_id", "line_no"], "left")
+
+
+def last_in_buckets(headers: DataFrame, interval_ms: int) -> DataFrame:
+    """(file_id, line_no, bucket) of the last message, by ts and line_no, of each time bucket."""
+    last = (headers.withColumn("bucket", bucket_start("ts", interval_ms))
+            .groupBy("file_id", "bucket")
+            .agg(F.max(F.struct("ts", "line_no")).alias("m")))
+    return last.select("file_id", F.col("m.line_no").alias("line_no"), "bucket")
+
+
 def bucket_samples(headers: DataFrame, interval_ms: int) -> DataFrame:
     """Last message (greatest ts, then line_no) of each fixed time bucket of each archive.
 
@@ -254,10 +331,7 @@ def bucket_samples(headers: DataFrame, interval_ms: int) -> DataFrame:
     """
     if interval_ms <= BASE_INTERVAL_MS:
         return headers.select("file_id", "line_no", F.col("ts").alias("bucket"))
-    last = (headers.withColumn("bucket", bucket_start("ts", interval_ms))
-            .groupBy("file_id", "bucket")
-            .agg(F.max(F.struct("ts", "line_no")).alias("m")))
-    return last.select("file_id", F.col("m.line_no").alias("line_no"), "bucket")
+    return last_in_buckets(headers, interval_ms)
 
 
 def variant_samples(headers: DataFrame, variants: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ only the partitions present in the new rows (dynamic partition overwrite).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 ZSTD_LEVEL = "19"
@@ -32,12 +32,21 @@ def _writer(df: DataFrame, partition_cols: list[str], mode: str, max_records: in
     return w
 
 
-def write_book(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
-               mode: str = "overwrite") -> None:
-    """Write rows partitioned by ``partition_cols``, each file sorted by ``sort_cols``."""
+def _write(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str], mode: str,
+           max_records: int | None = None) -> int:
+    """Write sorted rows; returns how many there were, counted by the tasks that wrote them."""
     ordered = (df.repartitionByRange(_write_tasks(df), *[F.col(c) for c in partition_cols + sort_cols[:1]])
                .sortWithinPartitions(*partition_cols, *sort_cols))
-    _writer(ordered, partition_cols, mode).parquet(path)
+    seen = Observation()
+    _writer(ordered.observe(seen, F.count(F.lit(1)).alias("rows")), partition_cols, mode, max_records).parquet(path)
+    # Spark drops the count from a plan that it finds to be empty.
+    return seen.get.get("rows", 0)
+
+
+def write_book(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
+               mode: str = "overwrite") -> int:
+    """Write rows partitioned by ``partition_cols``, each file sorted by ``sort_cols``; returns their number."""
+    return _write(df, path, partition_cols, sort_cols, mode)
 
 
 def partition_counts(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -55,13 +64,11 @@ def verify_counts(expected: DataFrame, found: DataFrame, keys: list[str]) -> Dat
 
 
 def append_rows(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str],
-                max_records: int | None = None) -> None:
-    """Append rows as new files; files already in the table are never rewritten.
+                max_records: int | None = None) -> int:
+    """Append rows as new files and return their number; files already in the table are never rewritten.
 
     Rows are range-partitioned on the partition columns plus the first sort column,
     so each task writes a few large files and one hot partition still spreads over
     several tasks.
     """
-    ordered = (df.repartitionByRange(_write_tasks(df), *[F.col(c) for c in partition_cols + sort_cols[:1]])
-               .sortWithinPartitions(*partition_cols, *sort_cols))
-    _writer(ordered, partition_cols, "append", max_records).parquet(path)
+    return _write(df, path, partition_cols, sort_cols, "append", max_records)

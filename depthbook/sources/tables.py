@@ -3,6 +3,7 @@ stored-output listings, backfill requests and the pair list."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -16,6 +17,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``; empty if nothing was ever written there. Any other error stops the job."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy access to the input tables under one folder."""
 
