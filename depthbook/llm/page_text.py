@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -34,13 +34,17 @@ FURNITURE_NAMES = set("""ad ads advert advertisement adverts alert banner breadc
 cookies footer form header login menu modal nav navbar navigation newsletter notice popup promo promoted related search
 share sharing sidebar signup social sponsor sponsored subscribe toolbar""".split())
 COMMENT_NAMES = set("comment comments discussion disqus replies respond responses".split())
+#: Beside a comment name, these tell that a page has comments, or can have them, not where they are.
+COMMENT_STATES = set("allowed closed disabled enabled has no off on open with without".split())
 
 #: Fewer words than this are no reason to take furniture for text.
 LEAST_WORDS = 25
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
+#: What stands in a tag up to its end. Quotation marks only count behind an equals sign.
+ATTRIBUTES = r"""(?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+"""
+MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"""
                     rf"|<({UNSEEN})(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-                    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S | re.I)
+                    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({ATTRIBUTES})(?:>|\Z)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
 
@@ -82,9 +86,12 @@ LABELLED = """
   2 1.0  30 0.0  40 0.1  0 1  1
  30 0.0   1 1.0   7 0.1  0 1  1
   4 0.0   2 1.0  60 0.0  0 1  1
-  3 1.0   4 1.0   3 1.0  0 1  0
-  5 1.0   3 1.0   6 1.0  0 1  0
-  2 1.0   6 1.0   4 1.0  0 1  0
+  3 1.0   4 1.0   3 1.0  0 1  1
+  5 1.0   3 1.0   6 1.0  0 1  1
+  2 1.0   6 1.0   4 1.0  0 1  1
+  2 1.0   2 1.0  40 0.0  0 1  1
+  3 1.0   2 1.0   0 0.0  0 1  1
+  4 1.0   3 1.0   6 0.1  0 1  1
  80 0.0   6 0.0  60 0.0  0 0  1
  45 0.1  50 0.0  70 0.0  0 0  1
  60 0.0  70 0.0   4 0.2  0 0  1
@@ -158,8 +165,9 @@ class Block:
 
 def opened(tag: str, attributes: str, outer: Element) -> Element:
     """An element with what it takes over from the one around it."""
-    names = {part for value in NAMED.findall(attributes) for part in re.split(r"[^a-z]+", value.lower())}
-    comments = outer.comments or bool(names & COMMENT_NAMES) and tag not in ("body", "html")
+    each = [set(re.split(r"[^a-z]+", name)) for value in NAMED.findall(attributes) for name in value.lower().split()]
+    names = set().union(*each)
+    comments = outer.comments or tag not in ("body", "html") and any(n & COMMENT_NAMES and not n & COMMENT_STATES for n in each)
     if tag in ("article", "main"):
         return Element(tag, frozenset(), comments, True)
     own = tag in FURNITURE or tag == "header" and not outer.article or bool(names & FURNITURE_NAMES) or bool(HIDDEN.search(attributes))
@@ -206,16 +214,21 @@ def furniture_marks(blocks: list[Block], sizes: list[tuple[int, float]]) -> set:
     them is dropped: it stands on a wrapper of the text.
     """
     own = [(b.inside.marks, words * (1 - linked)) for b, (words, linked) in zip(blocks, sizes) if not b.inside.comments]
-    marks, total = set().union(*(m for m, _ in own)), sum(words for _, words in own)
-    while 2 * sum(words for m, words in own if m & marks) > total:
-        held = Counter()
-        for m, words in own:
-            held.update(dict.fromkeys(m & marks, words))
-        mark, most = held.most_common(1)[0]
-        if most < LEAST_WORDS:
+    held, marked = Counter(), defaultdict(list)
+    for i, (marks, words) in enumerate(own):
+        for mark in marks:
+            held[mark] += words
+            marked[mark].append(i)
+    left = [len(marks) for marks, _ in own]
+    total, in_marks = sum(words for _, words in own), sum(words for marks, words in own if marks)
+    for mark, words in held.most_common():
+        if 2 * in_marks <= total or words < LEAST_WORDS:
             break
-        marks.remove(mark)
-    return marks
+        del held[mark]
+        for i in marked[mark]:
+            left[i] -= 1
+            in_marks -= 0 if left[i] else own[i][1]
+    return set(held)
 
 
 def main_text(page: str) -> str:

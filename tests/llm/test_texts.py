@@ -52,6 +52,18 @@ def test_token_files_give_back_every_record_in_order(spark, odd, tmp_path):
         start += len(ids)
     picked = by_id(token_files.read_tokens(spark, index.where("doc_id in (3, 5)")))
     assert picked[3]["ids"] == [*library.encode("one", add_special_tokens=False).ids, 2] and set(picked) == {3, 5}
+    assert token_files.read_tokens(spark, index.where("doc_id = 77")).count() == 0
+
+
+def test_shuffled_reads_leave_other_files_alone(spark, odd, tmp_path):
+    data = str(tmp_path / "data")
+    token_files.write_token_files(odd.repartition(4), data)
+    index = token_files.write_index(spark, data, str(tmp_path / "index"))
+    wanted = index.where("doc_id = 3").first()["file"]
+    for file in (tmp_path / "data").glob("part-*"):
+        if not wanted.endswith(file.name):
+            file.write_bytes(b"made-up damage")
+    assert [r["doc_id"] for r in token_files.read_tokens(spark, index.where("doc_id = 3")).collect()] == [3]
 
 
 def test_a_damaged_record_is_noticed():
@@ -213,6 +225,18 @@ def test_page_text_inside_a_wrapper_of_the_whole_page(wrapper):
     assert page_text.main_text(page).split("\n") == ["A title of a page", story, "A short one of seven words here.", more]
 
 
+STORY = " ".join(["told"] * 40)
+
+
+@pytest.mark.parametrize("page, blocks", [
+    (f"<div class='post has-comments'><p>{STORY}</p></div>", [STORY]),
+    (f"<article class='post comments-open'><p>{STORY}</p><div class='comment-list'><p>{STORY}</p></div></article>", [STORY]),
+    (f"""<p class="a"">{STORY}</p><p data-x=don't>{STORY}</p><p title="a > b">{STORY}</p>""", [STORY] * 3),
+    (f"<article><p>{STORY}</p><ul><li><a href=/a>Source one</a><li><a href=/b>Source two</a></ul></article>", [STORY, "Source one", "Source two"])])
+def test_page_text_is_whole(page, blocks):
+    assert page_text.main_text(page).split("\n") == blocks
+
+
 def test_page_text_in_many_marked_parts():
     parts = [" ".join([f"word{i}"] * 30) for i in range(10)]
     page = "".join(f"<div class='search-result' id=r{i}><p>{part}</p></div>" for i, part in enumerate(parts))
