@@ -169,7 +169,9 @@ def write_index(spark: SparkSession, path: str, index_path: str, wide: bool = Fa
     """
     index_of(spark, path, wide).write.parquet(index_path)
     index = spark.read.parquet(index_path)
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # By number: names stop sorting right once their numbers outgrow the leading zeros.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("bigint")
+    before = Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
     starts = totals.select("file", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("file_start"))
     return index.join(starts, "file").withColumn("start", F.col("file_start") + F.col("start_in_file")).drop("file_start")
@@ -185,10 +187,14 @@ def read_tokens(spark: SparkSession, index: DataFrame, wide: bool = False) -> Da
         return pa.array([np.frombuffer(read_record(memoryview(r.as_buffer()), 0)[0], kind, offset=8).astype("<i4")
                          for r in records], pa.list_(pa.int32()))
 
-    folders = [row[0] for row in index.select(F.regexp_replace("file", "/[^/]*$", "")).distinct().collect()]
-    files = spark.read.format("binaryFile").load(folders).select("path", "content")
-    found = files.join(index, files["path"] == index["file"])
-    return found.select("doc_id", ids(F.expr("substring(content, cast(offset + 1 as int), cast(length as int))")).alias("ids"))
+    wanted = index.groupBy("file").agg(F.collect_list(F.struct("doc_id", "offset", "length")).alias("records"))
+    named = [row[0] for row in wanted.select("file").collect()]
+    if not named:
+        return spark.createDataFrame([], f"doc_id {index.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    files = spark.read.format("binaryFile").load(named).select("path", "content")
+    # A file meets the list of its records once, and each record is cut out of it there.
+    cut = F.expr("transform(records, r -> struct(r.doc_id, substring(content, cast(r.offset + 1 as int), cast(r.length as int)) as record))")
+    return files.join(wanted, files["path"] == wanted["file"]).select(F.inline(cut)).select("doc_id", ids("record").alias("ids"))
 
 
 def token_file_rows(spark: SparkSession, folder: str) -> DataFrame:
