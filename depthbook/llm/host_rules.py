@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm.words import utf8_texts, word_runs
+from depthbook.llm.words import hand_over_in_small_batches, utf8_texts, word_runs
 from depthbook.session import materialize
 
 LEAST_WORDS = 10
@@ -69,6 +69,8 @@ def measures_of(text: bytes) -> tuple[int, ...]:
 def measures(text: Column | str) -> Column:
     """Struct of the measures of a text column; null counts as an empty text."""
 
+    hand_over_in_small_batches()
+
     @F.arrow_udf(f"struct<{', '.join(f'{name}: bigint' for name in MEASURES)}>")
     def measured(texts: pa.Array) -> pa.Array:
         rows = np.array([measures_of(t) for t in utf8_texts(texts)], np.int64).reshape(-1, len(MEASURES))
@@ -98,7 +100,9 @@ def _judged(docs: DataFrame, carried: Column, text: str, host: str, most_failing
     found = docs.select(carried, F.col(host).alias("host"), measures(text).alias("m"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = materialize(found.select("*", "m.*").drop("m").withColumn("base_failed", failed), "text-measures")
-    rejected = host_rates(judged).where(F.col("failing") > most_failing).select("host", F.lit(True).alias("host_failed"))
+    # Written, so that its size is known: Spark sends a small table to the texts instead of moving these by host.
+    rejected = materialize(host_rates(judged).where(F.col("failing") > most_failing).select("host", F.lit(True).alias("host_failed")),
+                           "rejected-hosts")
     kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
     return judged.join(rejected, "host", "left").withColumn("kept", kept).drop("host", "host_failed")
 
