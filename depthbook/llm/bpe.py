@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from depthbook.llm.words import WordCache, once_per_worker, tokenizer_json, utf8_texts, word_runs
+from depthbook.llm.words import WordCache, hand_over_in_small_batches, once_per_worker, tokenizer_json, utf8_texts, word_runs
 
 
 class FragmentBpe:
@@ -45,7 +45,7 @@ class FragmentBpe:
         split = parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.ascii_pieces = re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.special_cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged, 150_000)
+        self.words, self.fragments = WordCache(self.word_ids), WordCache(self.merged, 30 << 20)
 
     def fragments_of(self, piece: str) -> list[str]:
         """``piece`` cut at every forced boundary; the last fragment carries the suffix."""
@@ -127,16 +127,25 @@ def token_names(spec: str) -> np.ndarray:
     return names
 
 
+def _encoded(texts: pa.Array, spec: str) -> pa.ListArray:
+    bpe = once_per_worker(f"bpe {hash(spec)}", lambda: FragmentBpe(spec))
+    encoded = [bpe.encode(text) for text in utf8_texts(texts)]
+    ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
+def _decoded(rows: pa.Array, names: np.ndarray) -> pa.Array:
+    return pa.array([" ".join(names[row.values.to_numpy()].tolist()) if row.is_valid else "" for row in rows], pa.string())
+
+
 def encode(text: Column | str, tokenizer_file: str | None = None) -> Column:
     """Token ids of a text column as ARRAY<INT>; null counts as an empty text, which has no ids."""
+    hand_over_in_small_batches()
     spec = SparkSession.active().sparkContext.broadcast(tokenizer_json(tokenizer_file))
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        bpe = once_per_worker(f"bpe {hash(spec.value)}", lambda: FragmentBpe(spec.value))
-        encoded = [bpe.encode(text) for text in utf8_texts(texts)]
-        ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        return _encoded(texts, spec.value)
 
     return ids.asNondeterministic()(text)
 
@@ -147,16 +156,30 @@ def decode(ids: Column | str, tokenizer_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
-        return pa.array([" ".join(names.value[row.values.to_numpy()].tolist()) if row.is_valid else "" for row in rows], pa.string())
+        return _decoded(rows, names.value)
 
     return text.asNondeterministic()(ids)
 
 
+def round_trip(text: Column | str, tokenizer_file: str | None = None) -> Column:
+    """STRUCT of ``ids`` (as ``encode``) and ``decoded`` (as ``decode`` of them), both made by one worker."""
+    hand_over_in_small_batches()
+    context, content = SparkSession.active().sparkContext, tokenizer_json(tokenizer_file)
+    spec, names = context.broadcast(content), context.broadcast(token_names(content))
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, spec.value)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, names.value)], ["ids", "decoded"])
+
+    return both.asNondeterministic()(text)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every row of ``documents``, with digests of its ids and of the
     text decoded from them, to compare two encoders without comparing their whole output."""
-    encoded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+    coded = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))

@@ -7,10 +7,19 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+#: Bytes of text that a Python worker gets at a time.
+BATCH_BYTES = 8 << 20
 _SPACE = re.compile(rb"[ \t-\r]")
 
 
+def hand_over_in_small_batches() -> None:
+    """Bound what executor and Python worker hold of a column of texts, for operators that look at
+    each text by itself. By default a batch may have 64 MB, and both keep the memory they once took."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text of a batch; null counts as empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
@@ -30,32 +39,34 @@ def word_runs(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
         start = end
 
 
+#: What Python takes for an entry of a dictionary and the heads of its key and value.
+_ENTRY_BYTES = 200
+
+
 class WordCache(dict):
-    """Results of ``compute`` by word, kept for the life of a worker.
+    """Results of ``compute`` (bytes) by word, kept for the life of a worker.
 
-    When ``limit`` words are held, they become the old ones and the old ones before them are
-    forgotten, but for those that were used since. So frequent words stay, and memory stays
-    bounded on any number of distinct words. Very long words are never held.
+    When they take ``limit`` bytes, they become the old ones and the old ones before them are
+    forgotten, but for those that were used since. So frequent words stay, and memory stays below
+    twice the limit on any number of distinct words. Very long words are never held.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, limit: int = 80 << 20):
         super().__init__()
-        self.compute, self.limit, self.old = compute, limit, {}
+        self.compute, self.limit, self.size, self.old = compute, limit, 0, {}
 
     def __missing__(self, word):
         value = self.old.get(word)
         if value is None:
             value = self.compute(word)
         if len(word) < 64:
-            self.make_room()
+            self.size += _ENTRY_BYTES + len(word) + len(value)
+            if self.size > self.limit:
+                self.old, self.size = dict(self), 0
+                self.clear()
             self[word] = value
         return value
 
-    def make_room(self) -> None:
-        if len(self) >= self.limit:
-            self.old = dict(self)
-            self.clear()
-
 
 _LOADED: dict[str, object] = {}
 
