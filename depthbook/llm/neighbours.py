@@ -2,8 +2,8 @@
 
 The graph is built by NN-descent: a neighbour of a neighbour is likely a neighbour too. In
 each round every vector brings its neighbours, and those that it is a neighbour of,
-together; they are compared with each other, and each keeps the nearest it has met. Rounds
-end when few lists change. The first lists come from sorting the vectors by the sides of
+together; they are compared with each other, and each keeps the nearest it has met. Two that
+met there before aren't compared again. Rounds end when few neighbours are new. The first lists come from sorting the vectors by the sides of
 random planes on which they lie and comparing those that end up side by side.
 
 A query walks the graph greedily: it keeps the nearest vectors found so far, looks at the
@@ -23,7 +23,7 @@ from depthbook.session import materialize
 
 GRAPH_DEGREE = 28
 #: Vectors compared with each other after a sort, the number of sorts, and the planes of each.
-SIDE_BY_SIDE, SORTS, PLANES = 1024, 8, 30
+SIDE_BY_SIDE, SORTS, PLANES = 128, 3, 30
 ROUNDS, STEPS = 8, 8
 #: A round that changes fewer of the graph's edges is the last.
 SETTLED = 0.02
@@ -54,9 +54,14 @@ def squared_distances(x: np.ndarray) -> np.ndarray:
     return d
 
 
-def links_within(ids: np.ndarray, x: np.ndarray, radius: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
-    """For each vector of a block the nearest others, at most ``most``, that lie inside its radius."""
+def links_within(ids: np.ndarray, x: np.ndarray, radius: np.ndarray, most: int, fresh: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """For each vector of a block the nearest others, at most ``most``, that lie inside its radius.
+
+    With ``fresh``, one of each pair is new to the block.
+    """
     d = squared_distances(x)
+    if fresh is not None:
+        d[np.ix_(~fresh, ~fresh)] = np.inf
     most = min(most, len(ids) - 1)
     if most < 1:
         return ids[:0], ids[:0], radius[:0]
@@ -80,6 +85,13 @@ def nearest(links: DataFrame, most: int, by: str = "node") -> DataFrame:
     return distinct.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
 
 
+def nearest_known(links: DataFrame, most: int) -> DataFrame:
+    """As ``nearest``, with ``fresh``: whether a link was never kept before."""
+    flags = links.groupBy("node", "other").agg(F.min("distance").alias("distance"), F.bool_and("fresh").alias("fresh"))
+    order = Window.partitionBy("node").orderBy("distance", "other")
+    return flags.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
+
+
 def sides(vector: Column | str, planes: np.ndarray) -> Column:
     """A number whose bits say on which side of each plane a vector lies."""
 
@@ -109,45 +121,49 @@ def first_links(vectors: DataFrame, size: int, degree: int, seed: int) -> DataFr
 
 
 def introduced(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
-    """Nearer links among the vectors that share a neighbour."""
+    """Nearer links among the vectors that share a neighbour and haven't met there before."""
     back = Window.partitionBy("host").orderBy("distance", "guest")
-    inward = (graph.select(F.col("other").alias("host"), F.col("node").alias("guest"), "distance")
+    inward = (graph.select(F.col("other").alias("host"), F.col("node").alias("guest"), "distance", "fresh")
               .withColumn("place", F.row_number().over(back)).where(F.col("place") <= degree))
-    guests = graph.select(F.col("node").alias("host"), F.col("other").alias("guest")).unionAll(
-        inward.select("host", "guest")).distinct()
+    guests = (graph.select(F.col("node").alias("host"), F.col("other").alias("guest"), "fresh")
+              .unionAll(inward.select("host", "guest", "fresh")).groupBy("host", "guest").agg(F.bool_and("fresh").alias("fresh")))
     radius = graph.groupBy("node").agg(F.when(F.count("*") >= degree, F.max("distance")).otherwise(float("inf")).alias("radius"))
     known = vectors.join(radius, "node", "left").select(
-        F.col("node").alias("guest"), F.struct("node", F.coalesce("radius", F.lit(float("inf"))).alias("radius"), "vector").alias("g"))
+        F.col("node").alias("guest"), F.coalesce("radius", F.lit(float("inf"))).alias("radius"), "vector")
 
     @F.arrow_udf("array<struct<node: bigint, other: bigint, distance: double>>")
     def meet(lists: pa.Array) -> pa.Array:
         found, ends = [], [0]
         for guests in lists:
-            node, radius, vector = guests.values.flatten()
-            found.append(links_within(node.to_numpy(), rows_of(vector), radius.to_numpy(), degree // 2))
+            node, radius, vector, fresh = guests.values.flatten()
+            found.append(links_within(node.to_numpy(), rows_of(vector), radius.to_numpy(), degree // 2,
+                                      fresh.to_numpy(zero_copy_only=False)))
             ends.append(ends[-1] + len(found[-1][0]))
         columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "other", "distance"]))
 
     # A list has at most twice the graph's degree of members.
-    met = guests.join(known, "guest").groupBy("host").agg(F.collect_list("g").alias("guests")).select(
-        meet.asNondeterministic()("guests").alias("links"))
+    guest = F.struct("guest", "radius", "vector", "fresh")
+    met = (guests.join(known, "guest").groupBy("host").agg(F.collect_list(guest).alias("guests"), F.bool_or("fresh").alias("any"))
+           .where("any").select(meet.asNondeterministic()("guests").alias("links")))
     return met.select(F.inline("links"))
 
 
-def neighbour_graph(vectors: DataFrame, size: int, degree: int = GRAPH_DEGREE, seed: int = 7) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, size: int, degree: int = GRAPH_DEGREE, seed: int = 7,
+                    rounds: int = ROUNDS) -> DataFrame:
     """``node``, ``other`` and squared ``distance``: about the ``degree`` nearest others of each node.
 
     ``vectors`` has a BIGINT ``node`` and ``vector``, the bytes of ``size`` 32-bit floats.
     """
-    graph = materialize(nearest(first_links(vectors, size, degree, seed), degree), "neighbour-graph")
-    for _ in range(ROUNDS):
-        better = materialize(nearest(graph.unionAll(introduced(graph, vectors, degree)), degree), "neighbour-graph")
-        changed, total = better.join(graph, ["node", "other"], "left_anti").count(), better.count()
-        graph = better
-        if changed <= SETTLED * total:
+    new = F.lit(True).alias("fresh")
+    graph = materialize(nearest_known(first_links(vectors, size, degree, seed).select("*", new), degree), "neighbour-graph")
+    for _ in range(rounds):
+        met = graph.withColumn("fresh", F.lit(False)).unionAll(introduced(graph, vectors, degree).select("*", new))
+        graph = materialize(nearest_known(met, degree), "neighbour-graph")
+        fresh, total = graph.agg(F.count_if("fresh"), F.count("*")).first()
+        if fresh <= SETTLED * total:
             break
-    return graph
+    return graph.drop("fresh")
 
 
 def distance_between(a: Column | str, b: Column | str, kind: str = "f4") -> Column:
@@ -168,8 +184,10 @@ def walked(graph: DataFrame, vectors: DataFrame, queries: DataFrame, breadth: in
     found = materialize(graph.join(queries.select("node"), "node", "left_semi").select(
         "node", "other", "distance", F.lit(0).alias("step")), "walk")
     for step in range(1, STEPS + 1):
-        fresh = (found.where(F.col("step") == step - 1).join(steps, "other").select("node", F.col("next").alias("other"))
-                 .where("node != other").distinct().join(found, ["node", "other"], "left_anti"))
+        ahead = found.where(F.col("step") == step - 1).join(steps, "other").select(
+            "node", F.col("next").alias("other"), F.lit(False).alias("met")).where("node != other")
+        fresh = (ahead.unionAll(found.select("node", "other", F.lit(True))).groupBy("node", "other")
+                 .agg(F.bool_or("met").alias("met")).where("not met").drop("met"))
         measured = (fresh.join(vectors.withColumnRenamed("node", "other"), "other").join(asked, "node")
                     .select("node", "other", distance_between("vector", "asked").alias("distance"), F.lit(step).alias("step")))
         order = Window.partitionBy("node").orderBy("distance", "other")

@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from depthbook.llm.neighbours import nearest_neighbours
+from depthbook.llm.neighbours import nearest_neighbours, neighbour_graph, squared_distances
 from depthbook.llm.reply_trees import conversation_digests, conversations, messages_in_turn, turns_of
 
 
@@ -27,6 +27,19 @@ def test_neighbours_reach_brute_force(spark):
     assert hits >= 0.95 * 150 and {r["query_id"] for r in found} == set(range(0, 1500, 100))
 
 
+def test_rounds_bring_the_graph_nearer(spark):
+    x = np.random.default_rng(4).normal(size=(1200, 12)).astype("f4")
+    d = squared_distances(x)
+    true = np.argsort(d, axis=1)[:, :10]
+    vectors = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(x)], "node bigint, vector binary")
+    hits = []
+    for rounds in (0, 1, 8):
+        links = neighbour_graph(vectors, 12, degree=15, rounds=rounds).select("node", "other").collect()
+        found = {(r["node"], r["other"]) for r in links}
+        hits.append(sum((i, int(j)) in found for i in range(1200) for j in true[i]) / 12_000)
+    assert hits[0] < 0.7 and hits[0] + 0.05 < hits[1] < hits[2] and hits[2] > 0.9
+
+
 def test_no_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([(1, None)], "vec_id bigint, embedding array<float>"), F.lit(True)).count() == 0
 
