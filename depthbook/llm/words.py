@@ -72,10 +72,12 @@ _LOADED: dict[str, object] = {}
 
 
 def once_per_worker(key: str, build):
-    """``build()``, run once in each Python worker process for the latest ``key``s."""
+    """``build()``, run once in each Python worker process and kept until another ``key`` is asked for.
+
+    Workers outlive their jobs, so what an earlier job left behind goes before anything new is built.
+    """
     if key not in _LOADED:
-        if len(_LOADED) >= 4:
-            _LOADED.clear()
+        _LOADED.clear()
         _LOADED[key] = build()
     return _LOADED[key]
 
