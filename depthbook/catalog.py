@@ -26,6 +26,7 @@ from depthbook.jobs.feed_jobs import feed_capture_job as _capture_job
 from depthbook.operators import archive_reports as ar
 from depthbook.operators import book_metrics as bm
 from depthbook.operators import feed as fd
+from depthbook.operators import prices
 from depthbook.operators.overlap import feed_archive_overlap
 from depthbook.operators.parse import depth_fields, flat_rows, flatten_depth_strict as _strict, \
     parse_depth_lines as _lenient
@@ -217,6 +218,18 @@ def order_flow_minutes(spark, base):
     return bm.order_flow_minutes(message_books(Replay(t.archive_lines, t.archive_files), 1))
 
 
+def price_bars(spark, base):
+    """Open, high, low and close of the mid price per venue and symbol, in bars of a minute to a day."""
+    from depthbook.operators.replay import message_books
+    t = _t(spark, base)
+    return prices.price_bars(bm.quote_states(message_books(Replay(t.archive_lines, t.archive_files), 1)), t.archive_files)
+
+
+def return_correlations(spark, base):
+    """How closely the five-minute returns of every two symbols move together."""
+    return prices.return_correlations(bm.best_quotes(_sampled(spark, base, 60_000, 1)))
+
+
 # ---- archive conversion jobs ------------------------------------------------------------------
 
 def archive_unpack_job(spark, base):
@@ -311,6 +324,12 @@ def day_rolls(spark, base):
     return fd.day_rolls(seq)
 
 
+def live_coverage_windows(spark, base, max_gap_ms: int = 60_000):
+    """Spans of time in which the live capture has an unbroken book per symbol."""
+    seq, _ = _sequenced(spark, base)
+    return fd.coverage_windows(seq, max_gap_ms)
+
+
 def feed_drop_reasons(spark, base):
     seq, snaps = _sequenced(spark, base)
     return fd.drop_reasons(seq, snaps)

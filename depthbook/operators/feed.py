@@ -15,7 +15,7 @@ and "previous accepted diff" is a join on the position among post-gate diffs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import positions, running_count, with_previous
@@ -261,6 +261,24 @@ def completeness_daily(seq: DataFrame) -> DataFrame:
                     (F.col("accepted") / F.col("diffs")).alias("accepted_share"))
 
 
+def coverage_windows(seq: DataFrame, max_gap_ms: int = 60_000) -> DataFrame:
+    """Spans of event time in which a symbol's book is unbroken, over all connections.
+
+    Accepted diffs of one epoch cover all between the first and the last of them. Spans that
+    overlap or lie at most ``max_gap_ms`` apart are joined. Diffs without an event time count for none.
+    """
+    epochs = (seq.where((F.col("outcome") == "accepted") & F.col("event_ms").isNotNull()).groupBy("symbol", "conn_id", "epoch")
+              .agg(F.min("event_ms").alias("from_ms"), F.max("event_ms").alias("to_ms"), F.count("*").alias("diffs")))
+    # Windows run over epochs, of which there is one for each snapshot that was fetched.
+    order = Window.partitionBy("symbol").orderBy("from_ms", "to_ms", "conn_id", "epoch")
+    covered = F.max("to_ms").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce((F.col("from_ms") - covered > max_gap_ms).cast("int"), F.lit(0))
+    spans = epochs.withColumn("starts", starts).withColumn("span", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return spans.groupBy("symbol", "span").agg(
+        F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms"), F.countDistinct("conn_id").alias("connections"),
+        F.sum("diffs").alias("diffs")).drop("span")
+
+
 def with_arrival_lag(feed_lines: DataFrame) -> DataFrame:
     """Parsed distinct envelopes with ``recv_ms`` and ``lag_ms`` = arrival minus event time."""
     rows = envelope_fields(feed_lines).where("is_envelope")

@@ -43,8 +43,8 @@ def test_order_flow_by_minute(spark, small_pieces):
     # bid price and quantity, ask price and quantity after each message
     states = [(1, 0, "10", "5", "11", "4"), (2, 1, "10", "7", "11", "1"), (3, 2, "10", "x", "11", "1"),
               (4, 60_000, "10.5", "2", "12", "6"), (5, 60_001, "9", "3", "10", "8"), (6, None, "1", "1", "1", "1")]
-    books = spark.createDataFrame([(1, n, ts, [(bp, bq)], [(ap, aq)]) for n, ts, bp, bq, ap, aq in states],
-                                  f"file_id bigint, line_no bigint, ts bigint, bids {LEVELS}, asks {LEVELS}")
+    books = spark.createDataFrame([(1, n, "ABC", ts, [(bp, bq)], [(ap, aq)]) for n, ts, bp, bq, ap, aq in states],
+                                  f"file_id bigint, line_no bigint, symbol string, ts bigint, bids {LEVELS}, asks {LEVELS}")
     found = [tuple(r) for r in order_flow_minutes(books).orderBy("minute").collect()]
     # +2 bid, -3 ask | +2 bid (better), -1 ask (worse); -2 bid (worse), +8 ask (better)
     assert found == [(1, 0, 2, 5.0, 0.0, 10.5, 10.5), (1, 60_000, 2, 3.0, 10.0, 11.25, 9.5)]
