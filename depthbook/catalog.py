@@ -23,6 +23,7 @@ from depthbook.jobs.capture_jobs import live_book_job as _live_book_job
 from depthbook.jobs.feed_jobs import capture_day_files as _day_files
 from depthbook.jobs.feed_jobs import capture_progress
 from depthbook.jobs.feed_jobs import feed_capture_job as _capture_job
+from depthbook.jobs.publish_jobs import publish_closed_days
 from depthbook.operators import archive_reports as ar
 from depthbook.operators import book_metrics as bm
 from depthbook.operators import feed as fd
@@ -381,6 +382,13 @@ def capture_day_files(spark, base):
     return _day_files(spark, path)
 
 
+def publish_closed_days_job(spark, base):
+    """One file per symbol and finished UTC day of a fresh capture table, ready to hand on."""
+    t, path = _t(spark, base), work_dir(spark, "capture")
+    _capture_job(spark, t.feed_lines, t.feed_snapshots, t.pairs, path)
+    return publish_closed_days(spark, path, work_dir(spark, "published"))
+
+
 def live_book_job(spark, base, interval: str = "1m", depth: int = 20):
     """Order books rebuilt from the live capture, per connection and symbol at one-minute samples."""
     return _live_book_job(spark, feed_capture_job(spark, base), work_dir(spark, "live-books"), interval, depth)
