@@ -33,8 +33,7 @@ def live_books(capture: DataFrame, interval_ms: int, depth: int) -> DataFrame:
     samples = last_in_buckets(rp.ok_headers, interval_ms)
     latest = rp.ok_headers.where("is_snapshot").select("file_id", "epoch", "snap_id")
     about = rp.ok_headers.select("file_id", "line_no", "epoch", F.col("ts").alias("source_ts")).join(latest, ["file_id", "epoch"])
-    books = rp.books_at(samples.select("file_id", "line_no"), depth)
-    return (samples.join(about, ["file_id", "line_no"]).join(books, ["file_id", "line_no"])
+    return (rp.books_at(samples.join(about, ["file_id", "line_no"]), depth)
             .select("file_id.conn_id", "file_id.symbol", F.col("bucket").alias("ts"), "source_ts",
                     F.col("line_no").alias("recv_seq"), "snap_id", "bids", "asks"))
 
