@@ -9,17 +9,21 @@ of the strengths.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm.labelled import fold, labelled_sample
+from depthbook.llm.labelled import fold
 from depthbook.llm.words import utf8_texts, word_runs
+from depthbook.session import materialize
 
-PER_CLASS = 3_000
-PAIRS = 200_000
+#: Strengths this close count as equal while learning, up to so many steps from zero.
+STEP, PLACES = 0.05, 1_000
+RIDGE, TURNS = 1e-3, 25
 THRESHOLD = 0.3
 #: Share of good documents below the cut, and of poor ones above it, before it is centred.
 TAIL = 0.001
@@ -51,40 +55,86 @@ def features(text: Column | str) -> Column:
     return of.asNondeterministic()(text)
 
 
-def fit_preferences(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 7) -> tuple[np.ndarray, float]:
-    """Weights and cut of the strengths, from features and labels of documents.
-
-    Preferences are drawn at random; the logistic loss on feature differences is minimized by
-    Newton steps. The cut lies midway between the low tail of the good documents' strengths
-    and the high tail of the poor ones'. Without both labels, all weights are zero.
+def _sums(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Number of documents, sums of features and of their products, per label and strength."""
+    n = len(weights)
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        x = pc.list_flatten(batch["x"]).to_numpy(zero_copy_only=False).reshape(-1, n)
+        places = np.clip(np.rint(x @ weights / STEP), -PLACES, PLACES).astype(int)
+        groups, of = np.unique(np.column_stack([batch["label"].to_numpy(), places]), axis=0, return_inverse=True)
+        for i, group in enumerate(groups):
+            own = x[of.ravel() == i]
+            found = np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
+            totals[tuple(group)] = totals.get(tuple(group), 0) + found
+    if totals:
+        labels, places = zip(*totals)
+        yield pa.record_batch({"label": pa.array(labels, pa.int32()), "place": pa.array(places, pa.int32()),
+                               "sums": pa.array([t.tolist() for t in totals.values()], pa.list_(pa.float64()))})
+
+
+def preference_sums(rows: DataFrame, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For poor and for good documents: strengths, and per strength the number of documents and the sums."""
+    n = len(weights)
+    sums = (rows.mapInArrow(lambda batches: _sums(batches, weights), "label int, place int, sums array<double>")
+            .groupBy("label", "place").agg(F.array(*[F.sum(F.col("sums")[i]) for i in range(1 + n + n * n)]).alias("sums")).collect())
+    found = []
+    for label in (0, 1):
+        own = sorted((r for r in sums if r.label == label), key=lambda r: r.place)
+        s = np.array([r["sums"] for r in own], float).reshape(-1, 1 + n + n * n)
+        found.append((np.array([r.place for r in own]) * STEP, s[:, 0], s[:, 1:n + 1], s[:, n + 1:].reshape(-1, n, n)))
+    return found
+
+
+def fit_preferences(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights and cut of the strengths, from features ``x`` and ``label`` (0 and 1) of all documents.
+
+    Each good document is preferred to each poor one. The logistic loss over all these pairs is
+    minimized by Newton steps. A pair counts by the difference of its strengths, so documents of
+    equal strength, to within ``STEP``, are summed up first, and no pair is ever listed. The cut
+    lies midway between the low tail of the good documents' strengths and the high tail of the
+    poor ones'. Without both labels, all weights are zero.
     """
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return np.zeros(x.shape[1]), -1.0
-    rng = np.random.default_rng(seed)
-    spread = x.std(axis=0) + 1e-9
-    differences = (x[rng.choice(better, pairs)] - x[rng.choice(worse, pairs)]) / spread
-    w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * 1e-3
-    for _ in range(25):
-        loses = 1 / (1 + np.exp(np.clip(differences @ w, -30, 30)))
-        slope = differences.T @ loses / pairs - ridge @ w
-        bend = (differences * (loses * (1 - loses))[:, None]).T @ differences / pairs + ridge
-        w += np.linalg.solve(bend, slope)
+    n = len(features_of(b""))
+    w, spread = np.zeros(n), np.ones(n)
+    for turn in range(TURNS):
+        (low, n_low, x_low, xx_low), (high, n_high, x_high, xx_high) = preference_sums(rows, w / spread)
+        if not len(low) or not len(high):
+            return np.zeros(n), -1.0
+        if turn == 0:
+            count = n_low.sum() + n_high.sum()
+            mean = (x_low.sum(axis=0) + x_high.sum(axis=0)) / count
+            squares = (xx_low.sum(axis=0) + xx_high.sum(axis=0)).diagonal() / count
+            spread = np.sqrt(np.maximum(squares - mean ** 2, 0)) + 1e-9
+        pairs = n_low.sum() * n_high.sum()
+        loses = 1 / (1 + np.exp(np.clip(high[:, None] - low, -30, 30)))
+        bends = loses * (1 - loses)
+        slope = ((loses @ n_low) @ x_high - (n_high @ loses) @ x_low) / spread / pairs - RIDGE * w
+        crossed = x_high.T @ bends @ x_low
+        bend = np.tensordot(bends @ n_low, xx_high, 1) + np.tensordot(n_high @ bends, xx_low, 1) - crossed - crossed.T
+        change = np.linalg.solve(bend / np.outer(spread, spread) / pairs + RIDGE * np.eye(n), slope)
+        w += change
+        if np.abs(change).max() < 0.01:
+            break
     w /= spread
-    strengths = x @ w
-    return w, float(np.quantile(strengths[better], TAIL) + np.quantile(strengths[worse], 1 - TAIL)) / 2
+    strength = sum((F.col("x")[i] * F.lit(float(v)) for i, v in enumerate(w)), F.lit(0.0))
+    tails = rows.select(strength.alias("s"), "label").agg(*[
+        F.percentile_approx(F.when(F.col("label") == label, F.col("s")), F.lit(tail), F.lit(100_000)).alias(name)
+        for name, label, tail in (("good", 1, TAIL), ("poor", 0, 1 - TAIL))]).first()
+    return w, (tails.good + tails.poor) / 2
 
 
-def scored(docs: DataFrame, labels: DataFrame, use: Column, per_class: int = PER_CLASS) -> DataFrame:
+def scored(docs: DataFrame, labels: DataFrame, use: Column) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document.
 
-    Learns from at most ``per_class`` documents of each label ``quality`` among the label rows
-    that ``use`` selects. The cut is at ``THRESHOLD``. A null text counts as empty. Repeated rows
+    Learns from all documents with a label ``quality`` (0 or 1) among the label rows that ``use``
+    selects. The cut is at ``THRESHOLD``. A null text counts as empty. Repeated rows
     are scored each, other columns are ignored, and without labels all scores are equal.
     """
-    sample = labelled_sample(docs, labels, "quality", use, per_class).select(features("text").alias("x"), "label").toPandas()
-    x = np.array(sample["x"].tolist(), float).reshape(-1, len(features_of(b"")))
-    weights, cut = fit_preferences(x, sample["label"].to_numpy() == 1)
+    known = labels.where(use & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    # Only features move to the labels, not the texts.
+    rows = docs.select("doc_id", features("text").alias("x")).join(known, "doc_id").select("x", "label")
+    weights, cut = fit_preferences(materialize(rows, "text-features"))
     at_cut = np.log(THRESHOLD / (1 - THRESHOLD))
 
     @F.arrow_udf("double")

@@ -249,3 +249,17 @@ def test_page_text_in_many_marked_parts():
 def test_page_text_goes_on_after_an_icon(icon):
     story = " ".join(["told"] * 40)
     assert page_text.main_text(f"<article><p>{icon}{story}</p><p>{story}</p></article>") == f"{story}\n{story}"
+
+
+def test_quality_learns_from_every_pair_of_labelled_documents(spark):
+    rng = np.random.default_rng(3)
+    n = len(quality.features_of(b""))
+    good = np.arange(400) % 3 == 0
+    x = rng.normal(size=(400, n)) + good[:, None] * np.linspace(0, 1, n)
+    rows = spark.createDataFrame([(v.tolist(), int(g)) for v, g in zip(x, good)], "x array<double>, label int")
+    weights, _ = quality.fit_preferences(rows)
+    # At the least loss over all pairs, listed here one by one, the slope is zero.
+    spread = x.std(axis=0)
+    pairs = ((x[good][:, None] - x[~good]) / spread).reshape(-1, n)
+    loses = 1 / (1 + np.exp(pairs @ (weights * spread)))
+    assert np.abs(pairs.T @ loses / len(pairs) - quality.RIDGE * weights * spread).max() < 1e-3
