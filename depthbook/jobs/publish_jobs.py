@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from depthbook.jobs.feed_jobs import CAPTURE_SCHEMA, capture_day_files, read_capture
 from depthbook.session import materialize
 from depthbook.sinks.files import make_folder, move_into_place, remove_own_folder, staging_folder
-from depthbook.sinks.parquet import ZSTD_LEVEL
 
 DAY = ["symbol", "date"]
 
@@ -46,7 +45,7 @@ def publish_closed_days(spark: SparkSession, capture_dir: str, target: str) -> D
          .withColumns({"of_symbol": F.col("symbol"), "of_date": F.col("date")})
          .repartition("of_symbol", "of_date").sortWithinPartitions("of_symbol", "of_date", "recv_seq")
          .write.partitionBy("of_symbol", "of_date").option("maxRecordsPerFile", 0)
-         .option("compression", "zstd").option("parquet.compression.codec.zstd.level", ZSTD_LEVEL).parquet(staged))
+         .option("compression", "zstd").parquet(staged))
         written = materialize(stored_days(spark.read.schema(CAPTURE_SCHEMA).parquet(staged)), "written-days")
         wrong = due.join(written, [*DAY, "rows"], "full").groupBy(*DAY).agg(
             F.count("*").alias("n"), F.count("file").alias("files")).where("n != 1 OR files != 1")

@@ -1,9 +1,11 @@
 """Plans that stay within bounds when the archives grow."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import with_previous
 from depthbook.session import materialize
+from depthbook.sinks.parquet import DEFAULT_LEVEL, SAMPLED_BOOKS_LEVEL, write_book
 
 
 def test_long_tables_are_not_broadcast(spark):
@@ -12,3 +14,14 @@ def test_long_tables_are_not_broadcast(spark):
                                                       (F.col("id") * 7).alias("ts")), "made-up-times")
     joined = with_previous(times, ["file_id"], "pos", ["ts"])
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_sampled_books_take_the_highest_compression(spark, tmp_path):
+    """Its setup is paid for every page, so those files have no pages of dictionaries either."""
+    rows = spark.range(100).select(F.lit("A").alias("symbol"), F.col("id").alias("ts"), (F.col("id") % 3).cast("string").alias("price"))
+    for level, dictionary in ((SAMPLED_BOOKS_LEVEL, False), (DEFAULT_LEVEL, True)):
+        folder = tmp_path / str(level)
+        assert write_book(rows, str(folder), ["symbol"], ["ts"], level=level) == 100
+        column = pq.ParquetFile(next(folder.rglob("*.parquet"))).metadata.row_group(0).column(1)
+        assert (column.compression, column.has_dictionary_page) == ("ZSTD", dictionary)
+        assert spark.read.parquet(str(folder)).select(*rows.columns).exceptAll(rows).isEmpty()
