@@ -1,9 +1,13 @@
 """Plans that stay within bounds when the archives grow."""
 
+import re
+
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from depthbook.functions.prefix import with_previous
+from depthbook.operators.feed import envelope_fields
+from depthbook.operators.parse import depth_fields
 from depthbook.session import materialize
 from depthbook.sinks.parquet import DEFAULT_LEVEL, SAMPLED_BOOKS_LEVEL, write_book
 
@@ -25,3 +29,11 @@ def test_only_sampled_books_take_the_highest_compression(spark, tmp_path):
         column = pq.ParquetFile(next(folder.rglob("*.parquet"))).metadata.row_group(0).column(1)
         assert (column.compression, column.has_dictionary_page) == ("ZSTD", dictionary)
         assert spark.read.parquet(str(folder)).select(*rows.columns).exceptAll(rows).isEmpty()
+
+
+def test_fields_of_a_line_are_read_in_one_pass(spark):
+    """Each path that is looked up in a parsed line copies its part of the line, level lists included."""
+    lines = spark.createDataFrame([], "line string")
+    for parsed, passes in ((depth_fields(lines), 4), (envelope_fields(lines), 5)):
+        paths = set(re.findall(r"\$[.\[][\w.\[\]]+", parsed._jdf.queryExecution().analyzed().toString()))
+        assert 0 < len(paths) <= passes
