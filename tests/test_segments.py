@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 import fold
+from depthbook import catalog, session
 from depthbook.operators import replay
 
 
@@ -44,3 +45,16 @@ def test_whole_messages_are_shuffled_once(spark):
     books = replay.message_books(replay.Replay(lines), 1)
     plan = books._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate posexplode" not in plan
+
+
+def test_books_are_verified_without_a_second_copy(spark, tmp_path, monkeypatch):
+    """The rows to be found again are counted from the samples, so no copy of the books is staged."""
+    lines = [(file_id * 1000 + i, file_id, symbol, date(2025, 5, 1), "ab", i, line)
+             for file_id, symbol in ((1, "AB"), (2, "CD")) for i, line in enumerate(_made_up_lines(file_id))]
+    spark.createDataFrame(lines, "line_id long, file_id long, symbol string, file_date date, path string, line_no long, line string").write.parquet(
+        f"{tmp_path}/archive_lines.parquet")
+    spark.createDataFrame([(1,), (2,)], "file_id long").write.parquet(f"{tmp_path}/archive_files.parquet")
+    staged, stage = [], session.materialize
+    monkeypatch.setattr(session, "materialize", lambda df, name: staged.append(name) or stage(df, name))
+    counts = {r.symbol: (r.expected, r.found, r.ok) for r in catalog.verify_write(spark, str(tmp_path)).collect()}
+    assert counts == {"AB": (2, 2, True), "CD": (2, 2, True)} and not staged
